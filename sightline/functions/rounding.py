@@ -57,25 +57,44 @@ def round_half_even(c, places: int) -> Column:
     return F.when(not_finite, x).otherwise(rounded)
 
 
-def exact_mean_half_up(c, places: int = 4, source_places: int = 4) -> Column:
-    """Aggregate: mean of decimal values, rounded half up to ``places`` decimals.
+def mean_half_up_from_parts(units: Column, n: Column, has_nan: Column, places: int = 4, source_places: int = 4) -> Column:
+    """Exact half-up mean from its mergeable parts.
 
-    Each value is taken as its exact ``source_places``-decimal number. NULLs are
-    ignored; the result is NULL when no value is left and NaN when any value
-    is NaN. The aggregation state is a sum, a count and a flag, so Spark still
-    combines partial aggregates on the map side.
+    ``units`` is the sum of the values in units of ``10**-source_places``,
+    ``n`` their count and ``has_nan`` whether any value was NaN.
     """
-    c = _col(c)
-    finite = F.when(~F.isnan(c), c)
-    units = F.sum(F.round(finite * float(10**source_places)).cast("long"))
-    n = F.count(finite)
     step = 10 ** (source_places - places)
     numerator = units * 2 + n * step
     denominator = n * (2 * step)
     # floor(numerator / denominator) with integers only; the divisor is positive
     quotient = (numerator - F.pmod(numerator, denominator)) / denominator
     return (
-        F.when(F.bool_or(F.isnan(c)), F.lit(float("nan")))
+        F.when(has_nan, F.lit(float("nan")))
         .when(n == 0, F.lit(None).cast("double"))
         .otherwise(quotient / float(10**places))
     )
+
+
+def mean_parts(c, source_places: int = 4) -> list[Column]:
+    """Aggregates ``(units, n, has_nan)`` of a column, for :func:`mean_half_up_from_parts`."""
+    c = _col(c)
+    finite = F.when(~F.isnan(c), c)
+    return [
+        F.coalesce(F.sum(F.round(finite * float(10**source_places)).cast("long")), F.lit(0)).alias("units"),
+        F.count(finite).alias("n_finite"),
+        F.coalesce(F.bool_or(F.isnan(c)), F.lit(False)).alias("has_nan"),
+    ]
+
+
+def exact_mean_half_up(c, places: int = 4, source_places: int = 4) -> Column:
+    """Aggregate: mean of decimal values, rounded half up to ``places`` decimals.
+
+    Each value is taken as its exact ``source_places``-decimal number. NULLs are
+    ignored; the result is NULL when no value is left and NaN when any value
+    is NaN. The aggregation state is a sum, a count and a flag, so Spark still
+    combines partial aggregates on the map side.
+    """
+    c = _col(c)
+    finite = F.when(~F.isnan(c), c)
+    units = F.sum(F.round(finite * float(10**source_places)).cast("long"))
+    return mean_half_up_from_parts(units, F.count(finite), F.bool_or(F.isnan(c)), places, source_places)
