@@ -57,14 +57,20 @@ def run_detection_stream(
     layout: WarehouseLayout | None = None,
     checkpoint: str | None = None,
     files_per_trigger: int = 1,
+    log_root: str | None = None,
 ) -> WarehouseLayout:
-    """Drain the frame log of ``root`` through the detection stream; returns the layout written."""
+    """Drain the frame log through the detection stream; returns the layout written.
+
+    The log is ``frame_messages`` of ``log_root`` (default ``root``); the
+    detector runs and dimensions come from ``root``. Calling it again with
+    the same ``layout`` and ``checkpoint`` continues where the last run stopped.
+    """
     configure(spark)
     layout = layout or WarehouseLayout(new_work_dir(spark, "detection-warehouse"))
     checkpoint = checkpoint or new_work_dir(spark, "detection-checkpoint")
     ingest_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
     job = detection_job(spark, root, layout, ingest_id)
-    folder, pattern = log_source(spark, root)
+    folder, pattern = log_source(spark, log_root or root)
     records = read_frame_stream(spark, folder, file_pattern=pattern, max_per_trigger=files_per_trigger)
     query = start_detection_stream(records, job, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()

@@ -130,15 +130,22 @@ class DetectionJob:
         )
 
     def _id_start(self, spark: SparkSession, batch_id: int) -> int:
-        """Largest detection id handed out by any other batch (or ``first_id``)."""
+        """Ids of this batch start after the returned value.
+
+        A batch that already recorded its range (a replay) reuses it;
+        otherwise the range follows the largest id any batch handed out.
+        """
         try:
             metrics = spark.read.parquet(self.layout.metrics)
         except AnalysisException:
             return self.first_id
-        others = metrics.filter(
-            ~((F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id)))
-        )
-        last = others.agg(F.max("last_detection_id")).first()[0]
+        this_batch = (F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id))
+        own, last = metrics.agg(
+            F.min(F.when(this_batch, F.col("first_detection_id"))),
+            F.max(F.when(~this_batch, F.col("last_detection_id"))),
+        ).first()
+        if own is not None:
+            return int(own) - 1
         return max(self.first_id, int(last)) if last is not None else self.first_id
 
     def _frame_facts(self, kept: DataFrame) -> DataFrame:
