@@ -130,3 +130,16 @@ def batch_metrics(spark: SparkSession, root: str, metrics_path: str | None = Non
     target = metrics_path or new_work_dir(spark, "batch-metrics")
     metrics.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def detect_objects(spark: SparkSession, root: str, factory=None) -> DataFrame:
+    """Run a detector on every accepted frame on the executors: boxes, latency, error.
+
+    ``factory`` builds the model once per worker (default: the deterministic
+    :class:`~sightline.operators.inference.BrightRegionDetector`).
+    """
+    from sightline.operators.inference import BrightRegionDetector
+    from sightline.operators.inference import detect_objects as run_detector
+
+    accepted = _accepted(spark, root).select(*POSITION, "image_b64")
+    return run_detector(accepted, factory or BrightRegionDetector(), POSITION)

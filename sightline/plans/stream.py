@@ -38,12 +38,15 @@ def log_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
     return path, None
 
 
-def detection_job(spark: SparkSession, root: str, layout: WarehouseLayout, ingest_id: str) -> DetectionJob:
+def detection_job(
+    spark: SparkSession, root: str, layout: WarehouseLayout, ingest_id: str, detector=None
+) -> DetectionJob:
+    """The batch body, with the recorded runs of ``root`` as detector unless one is given."""
     sources = read_table(spark, root, "source_dim")
     check_unique_names(sources, "stream_name")
     return DetectionJob(
         layout=layout,
-        detector=RecordedDetector(read_table(spark, root, "detector_runs")),
+        detector=detector or RecordedDetector(read_table(spark, root, "detector_runs")),
         labels=read_table(spark, root, "model_labels"),
         classes=read_table(spark, root, "class_dim"),
         sources=sources,
@@ -58,6 +61,7 @@ def run_detection_stream(
     checkpoint: str | None = None,
     files_per_trigger: int = 1,
     log_root: str | None = None,
+    detector=None,
 ) -> WarehouseLayout:
     """Drain the frame log through the detection stream; returns the layout written.
 
@@ -69,7 +73,7 @@ def run_detection_stream(
     layout = layout or WarehouseLayout(new_work_dir(spark, "detection-warehouse"))
     checkpoint = checkpoint or new_work_dir(spark, "detection-checkpoint")
     ingest_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
-    job = detection_job(spark, root, layout, ingest_id)
+    job = detection_job(spark, root, layout, ingest_id, detector)
     folder, pattern = log_source(spark, log_root or root)
     records = read_frame_stream(spark, folder, file_pattern=pattern, max_per_trigger=files_per_trigger)
     query = start_detection_stream(records, job, checkpoint, trigger={"availableNow": True})

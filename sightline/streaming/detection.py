@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from sightline.functions.rounding import mean_half_up_from_parts, mean_parts
 from sightline.operators import detections as det
 from sightline.operators import frames
+from sightline.operators.inference import detect_objects
 from sightline.operators.keys import assign_ids
 from sightline.operators.warehouse import check_unique_names
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
@@ -101,6 +102,20 @@ class RecordedDetector:
         )
 
 
+class ModelDetector:
+    """Runs a live model, built on the executors by ``factory``, on each accepted frame.
+
+    See :mod:`sightline.operators.inference` for the factory contract.
+    """
+
+    def __init__(self, factory):
+        self.factory = factory
+
+    def detect(self, accepted: DataFrame) -> DataFrame:
+        keys = [c for c in accepted.columns if c != "image_b64"]
+        return detect_objects(accepted, self.factory, keys).withColumn("has_run", F.lit(True))
+
+
 @dataclass
 class DetectionJob:
     """The per-batch body of the detection stream, also usable on a static batch."""
@@ -188,7 +203,7 @@ class DetectionJob:
             classified.unpersist()
 
     def _load(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
-        accepted = classified.filter(F.col("reason").isNull()).drop("reason", "image_b64")
+        accepted = classified.filter(F.col("reason").isNull()).drop("reason")
         detected = self.detector.detect(accepted).persist()
         try:
             rejects = classified.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value").unionByName(
