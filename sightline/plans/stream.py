@@ -19,6 +19,7 @@ from sightline.streaming.detection import (
     DetectionJob,
     RecordedDetector,
     WarehouseLayout,
+    backfill,
     hourly_class_counts,
     read_optional,
     start_detection_stream,
@@ -120,3 +121,22 @@ def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
         "model",
         "confidence_threshold",
     )
+
+
+def backfill_detections(
+    spark: SparkSession, root: str, layout: WarehouseLayout, start, end, detector=None
+) -> DataFrame:
+    """Reprocess the log records of ``[start, end)`` into the warehouse ``layout``.
+
+    Facts earlier runs wrote from those records are replaced, rejects of the
+    range are rewritten, and the range's facts are returned.
+    """
+    records = read_table(spark, root, "frame_messages")
+    return backfill(
+        spark,
+        lambda ingest_id: detection_job(spark, root, layout, ingest_id, detector),
+        records,
+        layout,
+        start,
+        end,
+    )

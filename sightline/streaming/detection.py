@@ -340,3 +340,57 @@ def hourly_class_counts(spark: SparkSession, layout: WarehouseLayout) -> DataFra
         F.col("total_count").cast("long"),
         mean_half_up_from_parts(F.col("units"), F.col("n_finite"), F.col("has_nan")).alias("avg_confidence"),
     )
+
+
+def backfill(
+    spark: SparkSession,
+    job_for_ingest,
+    records: DataFrame,
+    layout: WarehouseLayout,
+    start,
+    end,
+    backfill_ingest: str = "backfill",
+) -> DataFrame:
+    """Reprocess the log records with ``start <= record_ts < end``; returns their facts.
+
+    ``job_for_ingest(ingest_id)`` builds the :class:`DetectionJob` of an
+    ingest on ``layout``. Every earlier micro-batch that handled one of the
+    records (found through the frame-stats and reject tables, which hold one
+    row per record handled) is run again as a static batch under its own
+    ingest and batch id: its partitions are overwritten in place and its id
+    range is reused, so facts of the range are replaced and no other fact
+    changes or moves. Records never handled before form one new batch of
+    ``backfill_ingest``. A second run finds them there, so it changes nothing.
+    """
+    from sightline.functions.timefns import to_micros, ts_lit
+
+    configure(spark)
+    in_range = frames.distinct_records(
+        records.filter(
+            (F.col("record_ts") >= ts_lit(to_micros(start))) & (F.col("record_ts") < ts_lit(to_micros(end)))
+        )
+    )
+    positions = in_range.select(*POSITION)
+    handled = read_optional(
+        spark, layout.frame_stats, "topic string, record_partition int, record_offset long, ingest_id string, batch_id long"
+    ).select(*POSITION, "ingest_id", "batch_id").unionByName(
+        read_optional(
+            spark, layout.rejects, "topic string, record_partition int, record_offset long, ingest_id string, batch_id long"
+        ).select(*POSITION, "ingest_id", "batch_id")
+    )
+    touched = handled.join(positions, POSITION, "left_semi").select("ingest_id", "batch_id").distinct()
+    # one row per earlier micro-batch that the range reaches
+    for row in touched.orderBy("ingest_id", "batch_id").collect():
+        members = handled.filter(
+            (F.col("ingest_id") == row["ingest_id"]) & (F.col("batch_id") == row["batch_id"])
+        ).select(*POSITION)
+        batch = records.join(members, POSITION, "left_semi")
+        job_for_ingest(row["ingest_id"]).process_batch(batch, row["batch_id"])
+    fresh = in_range.join(handled.select(*POSITION), POSITION, "left_anti")
+    if not fresh.isEmpty():
+        used = read_optional(spark, layout.metrics, "ingest_id string, batch_id long").filter(
+            F.col("ingest_id") == backfill_ingest
+        ).agg(F.max("batch_id")).first()[0]
+        job_for_ingest(backfill_ingest).process_batch(fresh, 0 if used is None else used + 1)
+    facts = spark.read.parquet(layout.facts)
+    return facts.join(positions, POSITION, "left_semi").select(*STREAM_FACT_COLUMNS)
