@@ -64,7 +64,21 @@ def decode_rgb(data: bytes) -> tuple[int, int, bytes]:
         raise ImageDecodeError(str(exc)) from exc
 
 
-def _decode_png(data: bytes) -> np.ndarray:
+def probe_size(data: bytes) -> tuple[int, int]:
+    """``(width, height)`` of a decodable PNG or JPEG; raises like :func:`decode_rgb`.
+
+    For PNG every structural check of a full decode is made (chunks, header,
+    a complete image-data stream of exactly the right size, valid row
+    filters) but the rows are not unfiltered, which is where decoding spends
+    its time; no PNG passes this check and then fails to decode.
+    """
+    if data and image_format(data) == "png" and _PIL_IMAGE is None:
+        return _decode_png(bytes(data), pixels=False)
+    width, height, _ = decode_rgb(data)
+    return width, height
+
+
+def _decode_png(data: bytes, pixels: bool = True):
     pos, header, palette, idat, ended = 8, None, None, [], False
     while pos + 8 <= len(data):
         length, kind = struct.unpack(">I4s", data[pos : pos + 8])
@@ -103,6 +117,9 @@ def _decode_png(data: bytes) -> np.ndarray:
         raise ImageDecodeError("image data ends early")
     channels = _CHANNELS[color]
     bits = depth * channels
+    if not pixels:
+        _check_rows(raw, width, height, bits, interlace)
+        return width, height
     if interlace == 0:
         samples, used = _unfilter(raw, width, height, bits)
         if used != len(raw):
@@ -123,6 +140,25 @@ def _decode_png(data: bytes) -> np.ndarray:
     return _to_rgb(image, color, depth, palette)
 
 
+def _check_rows(raw: bytes, width: int, height: int, bits: int, interlace: int) -> None:
+    """Size and filter-type checks of the image data, without unfiltering."""
+    passes = _ADAM7 if interlace else [(0, 0, 1, 1)]
+    offset = 0
+    for x0, y0, dx, dy in passes:
+        pw, ph = (width - x0 + dx - 1) // dx, (height - y0 + dy - 1) // dy
+        if pw <= 0 or ph <= 0:
+            continue
+        stride = (pw * bits + 7) // 8 + 1
+        rows = np.frombuffer(raw, dtype=np.uint8, count=min(len(raw) - offset, ph * stride), offset=offset)
+        if rows.size != ph * stride:
+            raise ImageDecodeError("image data is too short")
+        if rows[::stride].max(initial=0) > 4:
+            raise ImageDecodeError("bad filter type")
+        offset += ph * stride
+    if offset != len(raw):
+        raise ImageDecodeError("image data has the wrong size")
+
+
 def _unfilter(raw: bytes, width: int, height: int, bits: int) -> tuple[np.ndarray, int]:
     """Undo the per-row PNG filters; returns the rows and the bytes consumed."""
     stride = (width * bits + 7) // 8

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
-from sightline.functions.imagecodec import ImageDecodeError, decode_rgb
+from sightline.functions.imagecodec import ImageDecodeError, decode_rgb, probe_size
 from sightline.functions.timefns import (
     MAX_EPOCH_SECONDS,
     epoch_seconds_to_timestamp,
@@ -58,57 +58,28 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
-def _field(key: str) -> Column:
-    return F.col(f"_k_{key}")
-
-
-def _type(key: str) -> Column:
-    return F.col(f"_t_{key}")
-
-
 def _present(key: str) -> Column:
-    return _field(key).isNotNull()
+    return F.col(f"_has_{key}")
 
 
 def _is_null(key: str) -> Column:
-    return F.is_variant_null(_field(key))
+    return F.col(f"_null_{key}")
 
 
 def _is_string(key: str) -> Column:
-    return F.coalesce(_type(key) == "STRING", F.lit(False))
+    return F.col(f"_isstr_{key}")
 
 
 def _is_number(key: str) -> Column:
-    return F.coalesce(_type(key).rlike(_NUMBER_TYPE), F.lit(False))
+    return F.col(f"_isnum_{key}")
 
 
 def _string(key: str) -> Column:
-    return F.when(_is_string(key), F.variant_get(_field(key), "$", "string"))
+    return F.col(f"_str_{key}")
 
 
 def _number(key: str) -> Column:
-    return F.when(_is_number(key), F.variant_get(_field(key), "$", "double"))
-
-
-def inspect_messages(records: DataFrame) -> DataFrame:
-    """Add the parsed message and, per key, its value and JSON type.
-
-    ``_is_json`` is strict JSON with nothing after the value but white space;
-    ``_is_object`` that the value is an object.
-    """
-    parsed = records.withColumn("_json", F.try_parse_json("value"))
-    text_end = F.substring(F.rtrim(F.col("value"), F.lit(" \t\r\n")), -1, 1)
-    kind = F.schema_of_variant("_json")
-    parsed = parsed.withColumn("_is_json", F.col("_json").isNotNull()).withColumn(
-        "_is_object",
-        F.col("_json").isNotNull() & kind.startswith("OBJECT") & (text_end == "}"),
-    )
-    for key in MESSAGE_KEYS:
-        value = F.when(F.col("_is_object"), F.variant_get("_json", f"$.{key}", "variant"))
-        parsed = parsed.withColumn(f"_k_{key}", value).withColumn(
-            f"_t_{key}", F.schema_of_variant(f"_k_{key}")
-        )
-    return parsed
+    return F.col(f"_num_{key}")
 
 
 def clean_base64(text: Column) -> Column:
@@ -116,33 +87,66 @@ def clean_base64(text: Column) -> Column:
     return F.translate(text, "\r\n", "")
 
 
-def _structural_reason() -> Column:
-    """First failing check that needs no image decoding; NULL when all pass."""
-    frame_id_bad = _present("frame_id") & (
-        ~_is_string("frame_id") | (F.char_length(_string("frame_id")) > FRAME_ID_MAX_CHARS)
+def _inspection(message: Column, value: Column) -> Column:
+    """All typed fields of one parsed message, and its first structural failure.
+
+    Built inside a one-element ``transform`` so the parsed message is a bound
+    variable: the JSON text is parsed once per row however many fields and
+    checks refer to it.
+    """
+    text_end = F.substring(F.rtrim(value, F.lit(" \t\r\n")), -1, 1)
+    is_json = message.isNotNull()
+    is_object = is_json & F.schema_of_variant(message).startswith("OBJECT") & (text_end == "}")
+    out = {"_is_json": is_json, "_is_object": is_object}
+    for key in MESSAGE_KEYS:
+        field = F.when(is_object, F.variant_get(message, f"$.{key}", "variant"))
+        kind = F.schema_of_variant(field)
+        out[f"_has_{key}"] = field.isNotNull()
+        out[f"_null_{key}"] = F.coalesce(F.is_variant_null(field), F.lit(False))
+        out[f"_isstr_{key}"] = F.coalesce(kind == "STRING", F.lit(False))
+        out[f"_isnum_{key}"] = F.coalesce(kind.rlike(_NUMBER_TYPE), F.lit(False))
+        out[f"_str_{key}"] = F.when(out[f"_isstr_{key}"], F.variant_get(field, "$", "string"))
+        if key == "timestamp":
+            out[f"_num_{key}"] = F.when(out[f"_isnum_{key}"], F.variant_get(field, "$", "double"))
+    frame_id_bad = out["_has_frame_id"] & (
+        ~out["_isstr_frame_id"] | (F.char_length(out["_str_frame_id"]) > FRAME_ID_MAX_CHARS)
     )
-    seconds = _number("timestamp")
-    timestamp_bad = _present("timestamp") & (
-        ~_is_number("timestamp")
-        | F.isnan(seconds)
-        | (seconds < 0)
-        | (seconds >= MAX_EPOCH_SECONDS)
+    seconds = out["_num_timestamp"]
+    timestamp_bad = out["_has_timestamp"] & (
+        ~out["_isnum_timestamp"] | F.isnan(seconds) | (seconds < 0) | (seconds >= MAX_EPOCH_SECONDS)
     )
-    image = clean_base64(_string("image_b64"))
+    image = clean_base64(out["_str_image_b64"])
     image_bad = (
-        ~_is_string("image_b64")
+        ~out["_isstr_image_b64"]
         | (F.length(image) == 0)
         | (F.length(image) % 4 != 0)
         | ~image.rlike(_BASE64_TEXT)
     )
-    return (
-        F.when(~F.col("_is_json"), F.lit("not_json"))
-        .when(~F.col("_is_object"), F.lit("not_object"))
+    out["_reason"] = (
+        F.when(~is_json, F.lit("not_json"))
+        .when(~is_object, F.lit("not_object"))
         .when(frame_id_bad, F.lit("bad_frame_id"))
         .when(timestamp_bad, F.lit("bad_timestamp"))
-        .when(~_present("image_b64") | _is_null("image_b64"), F.lit("no_image"))
+        .when(~out["_has_image_b64"] | out["_null_image_b64"], F.lit("no_image"))
         .when(image_bad, F.lit("bad_image"))
     )
+    return F.struct(*[expr.alias(name) for name, expr in out.items()])
+
+
+def inspect_messages(records: DataFrame) -> DataFrame:
+    """Add, per message key, whether it is present, JSON null, a string or a number, and its value.
+
+    ``_is_json`` is strict JSON with nothing after the value but white space;
+    ``_is_object`` that the value is an object; ``_reason`` the first failing
+    check that needs no image decoding. The parsed message itself is not
+    kept: only small typed columns leave this step.
+    """
+    bound = F.transform(
+        F.array(F.try_parse_json("value")), lambda message: _inspection(message, F.col("value"))
+    )
+    # a generator is an optimisation barrier: the fields are computed once
+    # here and never re-inlined into later filters or projections
+    return records.select(*records.columns, F.inline(bound))
 
 
 @F.pandas_udf(IMAGE_SIZE)
@@ -153,8 +157,7 @@ def image_size(payloads: pd.Series) -> pd.DataFrame:
         size = (None, None)
         if data is not None:
             try:
-                width, height, _ = decode_rgb(bytes(data))
-                size = (width, height)
+                size = probe_size(bytes(data))
             except ImageDecodeError:
                 pass
         widths.append(size[0])
@@ -199,7 +202,7 @@ def classify_messages(records: DataFrame) -> DataFrame:
 
     The image is decoded only for records that pass every other check.
     """
-    inspected = inspect_messages(records).withColumn("_reason", _structural_reason())
+    inspected = inspect_messages(records)
     payload = F.when(F.col("_reason").isNull(), image_bytes())
     return inspected.withColumn("_size", image_size(payload)).withColumn(
         "reason",

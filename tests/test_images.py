@@ -132,3 +132,12 @@ def test_detector_runs_on_executors(spark):
     out = {r.k: r for r in detect_objects(frames, BrightRegionDetector(grid=2), ["k"]).collect()}
     assert len(out[1].boxes) == 4 and out[1].error is None and out[1].latency_ms >= 0
     assert out[2].boxes is None and out[2].error == "cannot decode image"
+
+
+@pytest.mark.parametrize("kind", [0, 1, 2, 3, 4])
+def test_probe_agrees_with_decode(kind):
+    data = _png_with_filter(_rgb(6, 5, kind), kind)
+    assert imagecodec.probe_size(data) == (5, 6)
+    for cut in (len(data) - 13, 40, 20):
+        with pytest.raises(imagecodec.ImageDecodeError):
+            imagecodec.probe_size(data[:cut])
