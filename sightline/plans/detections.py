@@ -143,3 +143,39 @@ def detect_objects(spark: SparkSession, root: str, factory=None) -> DataFrame:
 
     accepted = _accepted(spark, root).select(*POSITION, "image_b64")
     return run_detector(accepted, factory or BrightRegionDetector(), POSITION)
+
+
+def version_comparison(runs: DataFrame, labels: DataFrame, threshold: float, iou: float) -> DataFrame:
+    """Per model label and detector version: kept boxes, boxes per frame and mean score.
+
+    Each version counts the frames it processed, each with its latest
+    error-free run, so versions that saw different traffic are compared by
+    rates (boxes per frame) rather than totals.
+    """
+    latest = (
+        runs.filter(F.col("error").isNull())
+        .groupBy(*POSITION, "model_name")
+        .agg(F.max_by("boxes", F.struct("ran_at", "run_id")).alias("boxes"))
+        .withColumn("kept", ops.suppressed(ops.confident(ops.indexed_boxes(F.col("boxes")), threshold), iou))
+    )
+    frames_per_version = latest.groupBy("model_name").agg(F.count(F.lit(1)).alias("frames"))
+    boxes = latest.select("model_name", F.inline("kept"))
+    per_class = ops.label_boxes(boxes, labels).groupBy("class_name", "model_name").agg(
+        F.count(F.lit(1)).alias("boxes"), F.avg("confidence").alias("avg_confidence")
+    )
+    # one row per detector version: bounded by the number of versions
+    return per_class.join(F.broadcast(frames_per_version), "model_name").select(
+        "class_name",
+        "model_name",
+        "frames",
+        "boxes",
+        (F.col("boxes") / F.col("frames")).alias("boxes_per_frame"),
+        "avg_confidence",
+    )
+
+
+def detector_version_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Kept boxes, boxes per frame and mean score per label and detector version."""
+    return version_comparison(
+        _runs(spark, root), read_table(spark, root, "model_labels"), CONFIDENCE_THRESHOLD, IOU_THRESHOLD
+    )

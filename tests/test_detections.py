@@ -131,3 +131,26 @@ def test_format_boxes_matches_python_round(spark, scale):
         g = got[key]
         assert all((a is None and b is None) or (a == b) or (isinstance(a, float) and math.isnan(a) and math.isnan(b))
                    for a, b in zip(g, w)), (key, g, w)
+
+
+def test_version_comparison_counts(spark):
+    import collections
+
+    root = data_root("sf0.01")
+    con = duckdb.connect()
+    labels = dict(con.execute(f"SELECT class_idx, class_name FROM '{root}/model_labels.parquet'").fetchall())
+    latest = {}
+    for pos0, pos1, pos2, model, ran_at, run_id, boxes in con.execute(
+        f"SELECT topic, record_partition, record_offset, model_name, ran_at, run_id, boxes "
+        f"FROM '{root}/detector_runs.parquet' WHERE error IS NULL"
+    ).fetchall():
+        key = ((pos0, pos1, pos2), model)
+        if key not in latest or (ran_at, run_id) > latest[key][0]:
+            latest[key] = ((ran_at, run_id), boxes)
+    frames = collections.Counter(model for _, model in latest)
+    want = collections.Counter()
+    for (pos, model), (_, boxes) in latest.items():
+        for i in greedy_nms(boxes):
+            want[(labels.get(boxes[i]["class_idx"]), model)] += 1
+    got = {(r.class_name, r.model_name): (r.boxes, r.frames) for r in jobs.detector_version_comparison(spark, root).collect()}
+    assert got and got == {k: (n, frames[k[1]]) for k, n in want.items()}
