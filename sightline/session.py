@@ -7,6 +7,7 @@ readers the last value wins instead of rejecting the whole message.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,6 +38,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and spark.sparkContext.master.startswith("local"):
+        # a single-machine session: its own scratch folder is shared by all its tasks
+        found = tempfile.mkdtemp(prefix="sightline-checkpoints-")
+        spark.sparkContext.setCheckpointDir(found)
+        found = spark.sparkContext.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir (or call "
