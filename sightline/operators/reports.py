@@ -202,3 +202,13 @@ def latency_percentiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:
             F.col("_q")[2].alias("p99"),
         )
     )
+
+
+def order_report(report: DataFrame) -> DataFrame:
+    """Display order of a report: by hour when it has one, then count descending, then name.
+
+    Ties on the count are broken by class name so the order is repeatable.
+    """
+    count = "total_count" if "total_count" in report.columns else "total"
+    keys = [F.asc("hour_bucket")] if "hour_bucket" in report.columns else []
+    return report.orderBy(*keys, F.desc(count), F.asc("class_name"))

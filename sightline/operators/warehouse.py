@@ -188,3 +188,8 @@ def append_detections(batch: DataFrame, table_path: str, ingest_id: str, batch_i
         .partitionBy("event_date", "ingest_id", "batch_id")
         .parquet(table_path)
     )
+
+
+def with_audit_time(df: DataFrame, column: str, as_of) -> DataFrame:
+    """Set an audit column (``created_at``, ``computed_at``) to the job's clock."""
+    return df.withColumn(column, ts_lit(to_micros(as_of)))

@@ -7,12 +7,22 @@ columns a job selects and pushes its filters into the Parquet reader.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sightline.schemas import TABLE_SCHEMAS
+from sightline.schemas import CLASS_DIM, DETECTION_FACTS, SOURCE_DIM, SUMMARY, TABLE_SCHEMAS, TIME_DIM
 from sightline.session import configure
 
+# The warehouse's own tables, created empty by create_star_schema.
+STAR_SCHEMA = {
+    "class_dim": CLASS_DIM,
+    "time_dim": TIME_DIM,
+    "source_dim": SOURCE_DIM,
+    "detection_facts": DETECTION_FACTS,
+    "detection_summary": SUMMARY,
+}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -38,3 +48,73 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def create_star_schema(spark: SparkSession, root: str) -> list[str]:
+    """Create each warehouse table below ``root`` that does not exist yet.
+
+    A table is created as an empty Parquet table with its declared schema;
+    existing tables are left alone. Returns the names created.
+    """
+    configure(spark)
+    created = []
+    for name, schema in STAR_SCHEMA.items():
+        path = table_path(root, name)
+        try:
+            spark.read.parquet(path)
+            continue
+        except AnalysisException:
+            pass
+        spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
+        created.append(name)
+    return created
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict,
+    partition_column: str | None = "detection_id",
+    partitions: int = 64,
+) -> DataFrame:
+    """Read a warehouse table from a database, in parallel ranges of ``partition_column``.
+
+    The column's bounds come from one ``min``/``max`` query; each of the
+    ``partitions`` tasks then reads one range, so no single connection reads
+    the whole table.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if not partition_column:
+        return reader.load()
+    bounds = (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("query", f"SELECT min({partition_column}) AS lo, max({partition_column}) AS hi FROM {name}")
+        .options(**properties)
+        .load()
+        .first()
+    )
+    if bounds is None or bounds["lo"] is None:
+        return reader.load()
+    return (
+        reader.option("partitionColumn", partition_column)
+        .option("lowerBound", int(bounds["lo"]))
+        .option("upperBound", int(bounds["hi"]) + 1)
+        .option("numPartitions", partitions)
+        .load()
+    )
+
+
+def append_jdbc(df: DataFrame, url: str, name: str, properties: dict, writers: int = 16) -> None:
+    """Append rows to a database table from at most ``writers`` parallel connections.
+
+    Delivery is at least once: a retried task may insert its rows again, so
+    use the Parquet fact table where replays must not add copies.
+    """
+    writer = df.coalesce(writers).write.format("jdbc").mode("append").option("url", url).option("dbtable", name)
+    for key, value in properties.items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -87,3 +87,23 @@ def test_gate_boundary(spark):
     later = _facts(spark, [(clock + dt.timedelta(microseconds=1), 0.5)])
     with pytest.raises(qc.QualityGateError):
         qc.enforce_quality_gate(later, clock)
+
+
+def test_create_star_schema_is_idempotent(spark, scratch_dir):
+    from sightline.sources.tables import STAR_SCHEMA, create_star_schema
+
+    root = f"{scratch_dir}/warehouse"
+    assert sorted(create_star_schema(spark, root)) == sorted(STAR_SCHEMA)
+    assert create_star_schema(spark, root) == []
+    facts = read_table(spark, root, "detection_facts")
+    assert facts.count() == 0 and facts.schema == STAR_SCHEMA["detection_facts"]
+
+
+def test_order_report(spark):
+    from sightline.operators.reports import order_report
+
+    rows = [("2025-03-01 01:00:00", "b", 2), ("2025-03-01 00:00:00", "a", 1), ("2025-03-01 01:00:00", "a", 2),
+            ("2025-03-01 01:00:00", "c", 5)]
+    df = spark.createDataFrame(rows, "hour_bucket string, class_name string, total_count long")
+    got = [(r.hour_bucket[11:13], r.class_name) for r in order_report(df).collect()]
+    assert got == [("00", "a"), ("01", "c"), ("01", "a"), ("01", "b")]
