@@ -80,14 +80,41 @@ class RecordedDetector:
     the one that finished last (then the larger ``run_id``) is used.
     """
 
-    def __init__(self, runs: DataFrame, max_broadcast_rows: int = 1_000_000):
+    def __init__(self, runs: DataFrame, max_broadcast_rows: int = 1_000_000, max_ranges: int = 1_000):
         self.runs = runs
         self.max_broadcast_rows = max_broadcast_rows
+        self.max_ranges = max_ranges
+
+    def _offset_ranges(self, accepted: DataFrame):
+        """A filter on the batch's offset range in each log partition, when there are few.
+
+        It is pushed into the Parquet scan, so row groups of runs outside the
+        batch are skipped when the runs table is clustered by record position.
+        """
+        ranges = (
+            accepted.groupBy("topic", "record_partition")
+            .agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi"))
+            .limit(self.max_ranges + 1)
+            .collect()
+        )
+        if not ranges or len(ranges) > self.max_ranges:
+            return None
+        condition = None
+        for r in ranges:
+            one = (
+                (F.col("topic") == r["topic"])
+                & (F.col("record_partition") == r["record_partition"])
+                & F.col("record_offset").between(r["lo"], r["hi"])
+            )
+            condition = one if condition is None else condition | one
+        return condition
 
     def detect(self, accepted: DataFrame) -> DataFrame:
         wanted = bounded_broadcast(accepted.select(*POSITION), self.max_broadcast_rows)
+        condition = self._offset_ranges(accepted)
+        runs = self.runs if condition is None else self.runs.filter(condition)
         chosen = (
-            self.runs.join(wanted, POSITION, "left_semi")
+            runs.join(wanted, POSITION, "left_semi")
             .groupBy(*POSITION)
             .agg(
                 F.max_by(
