@@ -19,7 +19,7 @@ from sightline.sources.tables import bounded_broadcast
 
 NAME_MAX_CHARS = 100
 
-# The reference warehouse's seed classes: (class_name, category), in insert order.
+# Default seed classes of the warehouse: (class_name, category), in insert order.
 DEFAULT_CLASS_SEEDS = [
     ("person", "human"),
     ("car", "vehicle"),

@@ -132,7 +132,7 @@ class RecordedDetector:
 class ModelDetector:
     """Runs a live model, built on the executors by ``factory``, on each accepted frame.
 
-    See :mod:`sightline.operators.inference` for the factory contract.
+    See :mod:`sightline.operators.inference` for what a factory returns.
     """
 
     def __init__(self, factory):

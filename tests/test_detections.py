@@ -69,6 +69,7 @@ def _box(x1, y1, x2, y2, conf, cls=0):
     return {"x1": float(x1), "y1": float(y1), "x2": float(x2), "y2": float(y2), "confidence": conf, "class_idx": cls}
 
 
+# Made-up boxes for the test, worked out by hand.
 HAND_CASES = [
     # a dropped box cannot suppress another: A keeps, B goes, C stays
     ([_box(0, 0, 100, 100, 0.9), _box(30, 0, 130, 100, 0.8), _box(60, 0, 160, 100, 0.7)], {0, 2}),

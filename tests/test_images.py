@@ -66,6 +66,7 @@ def test_png_round_trip_and_bad_payloads():
     pixels = _rgb(5, 4, 1)
     data = imagecodec.encode_png(4, 5, pixels.tobytes())
     assert imagecodec.decode_rgb(data) == (4, 5, pixels.tobytes())
+    # made-up broken payloads: empty, cut short, plain text, a bare JPEG marker
     for bad in [b"", data[:30], data[:-20], b"not an image", b"\xff\xd8\xff" + b"\x00" * 10]:
         with pytest.raises(imagecodec.ImageDecodeError):
             imagecodec.decode_rgb(bad)
@@ -86,6 +87,7 @@ def test_glob_matching():
 
 
 def test_scan_skips_subfolders_and_other_names(spark):
+    # made-up listing rows for the test
     rows = [
         ("file:/srv/f/cam/a.png", 1), ("file:/srv/f/cam/b.PNG", 1), ("file:/srv/f/cam/c.txt", 1),
         ("file:/srv/f/cam/thumbs/d.png", 1), ("file:/srv/f/cam2/e.png", 1),
@@ -113,6 +115,7 @@ def test_encoded_messages_read_back(spark):
 
 def test_normalize_reports_bad_files(spark):
     good = imagecodec.encode_png(2, 2, bytes([255, 0, 0]) * 4)
+    # made-up files for the test: one image, then empty, cut-short and non-image content
     files = spark.createDataFrame(
         [("a", good), ("b", b""), ("c", good[:20]), ("d", b"hello")], "path string, content binary"
     )
@@ -126,6 +129,7 @@ def test_normalize_reports_bad_files(spark):
 
 def test_detector_runs_on_executors(spark):
     frame = imagecodec.encode_png(8, 8, bytes([250, 250, 250]) * 64)
+    # made-up frames for the test: one bright image and one payload that is not an image
     frames = spark.createDataFrame(
         [(1, base64.b64encode(frame).decode()), (2, "bm90IGFuIGltYWdl")], "k long, image_b64 string"
     )

@@ -1,4 +1,4 @@
-"""Report and quality jobs agree with their reference SQL, on clean and odd tables."""
+"""Report and quality jobs agree with their SQL statements, on clean and odd tables."""
 
 from __future__ import annotations
 

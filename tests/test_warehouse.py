@@ -1,4 +1,4 @@
-"""Summary maintenance and warehouse loading against reference SQL and their laws."""
+"""Summary maintenance and warehouse loading against their SQL statements and laws."""
 
 from __future__ import annotations
 
