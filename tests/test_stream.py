@@ -82,3 +82,17 @@ def test_replayed_batch_changes_nothing(spark):
     assert metrics.count() == 2
     job.process_batch(log.filter(F.lit(False)), 2)
     assert spark.read.parquet(layout.metrics).count() == 2
+
+
+def test_stream_with_a_live_model(spark):
+    from sightline.operators.inference import BrightRegionDetector
+    from sightline.streaming.detection import ModelDetector
+
+    root = data_root("sf0.001")
+    layout = stream.run_detection_stream(spark, root, detector=ModelDetector(BrightRegionDetector()))
+    facts = stream.stream_facts(spark, layout)
+    metrics = spark.read.parquet(layout.metrics).collect()
+    assert len(metrics) == 1 and metrics[0].model == BrightRegionDetector.name
+    assert metrics[0].rows_written == facts.count() > 0
+    stats = spark.read.parquet(layout.frame_stats)
+    assert stats.agg(F.sum("detections")).first()[0] == facts.count()
