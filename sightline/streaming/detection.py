@@ -189,15 +189,23 @@ class DetectionJob:
             return int(own) - 1
         return max(self.first_id, int(last)) if last is not None else self.first_id
 
+    def _dimensions(self):
+        """Size-checked (and so broadcastable) dimensions, decided once per job."""
+        if not hasattr(self, "_dims"):
+            self._dims = (
+                bounded_broadcast(self.labels.select("class_idx", "class_name")),
+                bounded_broadcast(det.class_keys(self.classes)),
+                bounded_broadcast(self.sources.select(F.col("stream_name").alias("stream"), "source_id")),
+            )
+        return self._dims
+
     def _frame_facts(self, kept: DataFrame) -> DataFrame:
+        labels, class_keys, source_keys = self._dimensions()
         boxes = kept.select(
             *POSITION, "frame_id", "detected_at", "stream", F.inline("kept")
         ).withColumnRenamed("cand_idx", "det_idx")
-        labelled = det.label_boxes(boxes, self.labels)
-        keyed = det.lookup_class_key(labelled, self.classes)
-        source_keys = bounded_broadcast(
-            self.sources.select(F.col("stream_name").alias("stream"), "source_id")
-        )
+        labelled = boxes.join(labels, "class_idx", "left")
+        keyed = labelled.join(class_keys, "class_name", "left")
         return keyed.join(source_keys, "stream", "left").select(
             *POSITION,
             F.col("det_idx").cast("int"),
