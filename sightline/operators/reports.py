@@ -164,12 +164,14 @@ def unknown_class_share(facts: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def approx_distinct_frames_per_hour(
-    facts: DataFrame, classes: DataFrame, relative_error: float = 0.01
+    facts: DataFrame, classes: DataFrame, relative_error: float = 0.02
 ) -> DataFrame:
     """Approximate distinct frames and exact detections per hour and class.
 
     HyperLogLog++ sketches merge across partitions, so the estimate costs one
-    partial aggregate per task and no shuffle of frame ids.
+    partial aggregate per task and no shuffle of frame ids. A 2% relative
+    standard error keeps about 95% of groups within 4% (two standard errors)
+    with 4,096 registers per group; small groups are counted almost exactly.
     """
     return (
         join_classes(facts.select("class_id", "frame_id", "detected_at"), classes)
