@@ -96,3 +96,49 @@ def test_stream_with_a_live_model(spark):
     assert metrics[0].rows_written == facts.count() > 0
     stats = spark.read.parquet(layout.frame_stats)
     assert stats.agg(F.sum("detections")).first()[0] == facts.count()
+
+
+def test_crash_between_facts_and_metrics_then_restart(spark):
+    from sightline.sources.messages import read_frame_stream
+    from sightline.streaming.detection import start_detection_stream
+
+    root = data_root("sf0.001")
+    # the test's own log folder: the records arrive as three files
+    log_root = new_work_dir(spark, "crash-log")
+    log = read_table(spark, root, "frame_messages")
+    for piece in log.randomSplit([1.0, 1.0, 1.0], seed=3):
+        piece.coalesce(1).write.mode("append").parquet(f"{log_root}/frame_messages.parquet")
+
+    def run(layout, checkpoint, crash_on_batch=None):
+        job = stream.detection_job(spark, root, layout, checkpoint.rsplit("/", 1)[-1])
+        if crash_on_batch is not None:
+            write = job._overwrite_batch
+
+            def crashing(df, path, batch_id, extra_partitions=()):
+                if path == layout.metrics and batch_id == crash_on_batch:
+                    raise RuntimeError("stopped between facts and metrics")
+                write(df, path, batch_id, extra_partitions)
+
+            job._overwrite_batch = crashing
+        records = read_frame_stream(spark, f"{log_root}/frame_messages.parquet", max_per_trigger=1)
+        query = start_detection_stream(records, job, checkpoint, trigger={"availableNow": True})
+        try:
+            query.awaitTermination()
+        except Exception:
+            return False
+        return True
+
+    crashed = WarehouseLayout(new_work_dir(spark, "crash-warehouse"))
+    checkpoint = new_work_dir(spark, "crash-checkpoint")
+    assert run(crashed, checkpoint, crash_on_batch=1) is False
+    assert run(crashed, checkpoint) is True
+
+    clean = WarehouseLayout(new_work_dir(spark, "clean-warehouse"))
+    assert run(clean, new_work_dir(spark, "clean-checkpoint")) is True
+
+    got, want = stream.stream_facts(spark, crashed), stream.stream_facts(spark, clean)
+    assert got.count() == got.select("detection_id").distinct().count()
+    assert got.select(*VALUE_COLUMNS).exceptAll(want.select(*VALUE_COLUMNS)).count() == 0
+    assert want.select(*VALUE_COLUMNS).exceptAll(got.select(*VALUE_COLUMNS)).count() == 0
+    metrics = spark.read.parquet(crashed.metrics)
+    assert metrics.count() == metrics.select("batch_id").distinct().count() == 3
