@@ -7,8 +7,10 @@ readers the last value wins instead of rejecting the whole message.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -19,13 +21,37 @@ SESSION_SETTINGS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the jobs need; cheap and idempotent."""
+    """Apply the settings the jobs need and ship the package; cheap and idempotent."""
     for key, value in SESSION_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers, once per SparkContext.
+
+    Pandas UDFs and ``mapInPandas`` run functions of this package on the
+    executors. The package's sources are zipped and added with
+    ``SparkContext.addPyFile``, which distributes them to every executor.
+    """
+    context = spark.sparkContext
+    if getattr(context, "_sightline_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="sightline-pyfiles-"), "sightline.zip")
+    with zipfile.ZipFile(archive, "w") as bundle:
+        for folder, _, names in os.walk(package_dir):
+            for name in names:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    bundle.write(path, os.path.relpath(path, parent))
+    context.addPyFile(archive)
+    context._sightline_shipped = True
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names.
 
