@@ -197,3 +197,83 @@ def payload_size(image_b64: Column) -> Column:
     from sightline.operators.frames import image_size
 
     return image_size(F.try_to_binary(F.translate(image_b64, "\r\n", ""), F.lit("base64")))
+
+
+DECODED = StructType(
+    [
+        StructField("width", IntegerType()),
+        StructField("height", IntegerType()),
+        StructField("data", BinaryType()),
+    ]
+)
+
+
+@F.pandas_udf(BinaryType())
+def _bgr_to_rgb(data: pd.Series, channels: pd.Series, mode: pd.Series) -> pd.Series:
+    """RGB bytes from the image source's row-major BGR, BGRA or grey pixels."""
+    import numpy as np
+
+    out = []
+    for pixels, n, kind in zip(data, channels, mode):
+        if pixels is None or n is None or n < 1:
+            out.append(None)
+            continue
+        arr = np.frombuffer(bytes(pixels), dtype=np.uint8).reshape(-1, int(n))
+        if n == 1:
+            rgb = np.repeat(arr, 3, axis=1)
+        else:
+            rgb = arr[:, [2, 1, 0]]
+        out.append(np.ascontiguousarray(rgb).tobytes())
+    return pd.Series(out)
+
+
+def read_image_folder(spark: SparkSession, folder: str, glob: str = "*.jpg") -> tuple[DataFrame, DataFrame]:
+    """``(decoded, failed)`` images directly inside ``folder`` whose names match ``glob``.
+
+    Decoding uses Spark's ``image`` source (the JVM's JPEG and PNG readers),
+    so no Python codec is needed. Its BGR pixels are turned into RGB.
+    ``decoded`` has ``path, width, height, channels, data``; ``failed`` lists
+    files the source could not decode.
+    """
+    images = (
+        spark.read.format("image")
+        .option("dropInvalid", False)
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", "false")
+        .load(folder)
+        .select(F.col("image.*"))
+    )
+    ok = F.col("width") > 0
+    decoded = images.filter(ok).select(
+        F.col("origin").alias("path"),
+        F.col("width").cast("int").alias("width"),
+        F.col("height").cast("int").alias("height"),
+        F.lit(3).alias("channels"),
+        _bgr_to_rgb("data", "nChannels", "mode").alias("data"),
+    )
+    failed = images.filter(~ok).select(F.col("origin").alias("path"), F.lit("cannot decode image").alias("error"))
+    return decoded, failed
+
+
+@F.pandas_udf(BinaryType())
+def _resize_and_encode(width: pd.Series, height: pd.Series, data: pd.Series) -> pd.Series:
+    """Stretch RGB pixels to the frame size and re-encode them."""
+    out_w, out_h = FRAME_SIZE
+    return pd.Series(
+        [
+            _encode(out_w, out_h, imagecodec.resize_nearest(int(w), int(h), bytes(d), out_w, out_h))
+            for w, h, d in zip(width, height, data)
+        ]
+    )
+
+
+def normalize_pixels(decoded: DataFrame) -> DataFrame:
+    """Decoded RGB images stretched to 640x640 and re-encoded: ``path, width, height, channels, content``."""
+    width, height = FRAME_SIZE
+    return decoded.select(
+        "path",
+        F.lit(width).alias("width"),
+        F.lit(height).alias("height"),
+        F.lit(3).alias("channels"),
+        _resize_and_encode("width", "height", "data").alias("content"),
+    )

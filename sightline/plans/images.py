@@ -101,3 +101,34 @@ def publish_image_folder(
     return sent.join(origin, "frame_id").select(
         "path", "filename", "stream", "frame_id", "timestamp", size["width"].alias("width"), size["height"].alias("height")
     )
+
+
+def publish_folder(
+    spark: SparkSession,
+    folder: str,
+    target: str,
+    glob: str = "*.jpg",
+    stream: str = DEFAULT_STREAM,
+    kind: str = "text",
+    kafka_options: dict | None = None,
+    as_of=None,
+) -> int:
+    """Publish every image file directly inside a real folder as one frame message.
+
+    Files are decoded by Spark's image source, so JPEG needs no Python codec;
+    files that do not decode are logged and skipped. ``kind`` is ``text``
+    (a JSON-lines folder) or ``kafka`` (``target`` is the topic). Returns the
+    number of messages written.
+    """
+    decoded, failed = ops.read_image_folder(spark, folder, glob)
+    skipped = failed.count()
+    if skipped:
+        log.warning("skipped %d files of %s that could not be decoded", skipped, folder)
+    clock = to_micros(as_of) if as_of is not None else to_micros(dt.datetime.now(dt.timezone.utc))
+    messages = ops.encode_frames(ops.normalize_pixels(decoded), stream, clock)
+    written = messages.persist()
+    try:
+        write_messages(written, target, kind=kind, kafka_options=kafka_options)
+        return written.count()
+    finally:
+        written.unpersist()

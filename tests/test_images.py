@@ -145,3 +145,39 @@ def test_probe_agrees_with_decode(kind):
     for cut in (len(data) - 13, 40, 20):
         with pytest.raises(imagecodec.ImageDecodeError):
             imagecodec.probe_size(data[:cut])
+
+
+def test_real_folder_through_the_image_source(spark, scratch_dir):
+    import os
+
+    from sightline.plans.images import publish_folder
+    from sightline.sources.messages import read_frame_messages_text
+
+    folder = os.path.join(scratch_dir, "frames")
+    os.makedirs(os.path.join(folder, "thumbs"))
+    pictures = {name: _rgb(6, 4 + i, i) for i, name in enumerate(["a.png", "b.png"])}
+    for name, pixels in pictures.items():
+        with open(os.path.join(folder, name), "wb") as out:
+            out.write(imagecodec.encode_png(pixels.shape[1], pixels.shape[0], pixels.tobytes()))
+    # made-up files for the test: a broken image, a note, and a file in a subfolder
+    with open(os.path.join(folder, "broken.png"), "wb") as out:
+        out.write(b"\x89PNG\r\n\x1a\n broken")
+    with open(os.path.join(folder, "notes.txt"), "w") as out:
+        out.write("not an image")
+    with open(os.path.join(folder, "thumbs", "c.png"), "wb") as out:
+        out.write(imagecodec.encode_png(1, 1, b"\x00\x00\x00"))
+
+    decoded, failed = ops.read_image_folder(spark, folder, "*.png")
+    got = {r.path.rsplit("/", 1)[-1]: r for r in decoded.collect()}
+    assert set(got) == {"a.png", "b.png"}
+    for name, pixels in pictures.items():
+        assert (got[name].width, got[name].height) == (pixels.shape[1], pixels.shape[0])
+        assert bytes(got[name].data) == pixels.tobytes()
+    assert [r.path.rsplit("/", 1)[-1] for r in failed.collect()] == ["broken.png"]
+
+    target = os.path.join(scratch_dir, "messages")
+    assert publish_folder(spark, folder, target, glob="*.png", stream="dock", as_of="2025-03-31 00:00:00") == 2
+    sent = [json.loads(r.value) for r in read_frame_messages_text(spark, target).collect()]
+    assert sorted(m["filename"] for m in sent) == ["a.png", "b.png"]
+    sizes = {imagecodec.decode_rgb(base64.b64decode(m["image_b64"]))[:2] for m in sent}
+    assert sizes == {(640, 640)}
