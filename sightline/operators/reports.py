@@ -83,19 +83,23 @@ def category_report(facts: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
-def trailing_window(facts: DataFrame, as_of, lookback="1 hour") -> DataFrame:
-    """Facts with ``detected_at >= as_of - lookback``; inclusive, no upper bound.
+def facts_since(facts: DataFrame, bound_micros: int) -> DataFrame:
+    """Facts with ``detected_at`` at or after the bound.
 
     When the facts are stored partitioned by ``event_date``, the same bound on
     the date prunes whole partitions before any file is opened.
     """
-    bound = to_micros(as_of) - interval_micros(lookback)
-    kept = facts.filter(F.col("detected_at") >= ts_lit(bound))
+    kept = facts.filter(F.col("detected_at") >= ts_lit(bound_micros))
     if "event_date" in facts.columns:
-        kept = kept.filter(F.col("event_date") >= F.to_date(ts_lit(bound)))
+        kept = kept.filter(F.col("event_date") >= F.to_date(ts_lit(bound_micros)))
     return kept
 
 
+def trailing_window(facts: DataFrame, as_of, lookback="1 hour") -> DataFrame:
+    """Facts with ``detected_at >= as_of - lookback``; inclusive, no upper bound."""
+    return facts_since(facts, to_micros(as_of) - interval_micros(lookback))
+
+
 def preview_detections(facts: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` facts with the smallest ``detection_id``, ordered by it (a top-k)."""
     return facts.orderBy("detection_id").limit(n)

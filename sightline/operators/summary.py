@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sightline.functions.timefns import interval_micros, to_micros, truncate_hour_micros, ts_lit
 from sightline.operators.keys import assign_ids, next_id
-from sightline.operators.reports import hourly_summary
+from sightline.operators.reports import facts_since, hourly_summary
 from sightline.schemas import SUMMARY_COLUMNS
 
 
@@ -50,11 +50,11 @@ def refreshed_summary(
     Hours at or after the boundary that come out empty disappear with their
     old rows. New rows get ids above the stored maximum.
     """
-    bound = ts_lit(refresh_boundary(as_of, lookback, align))
-    kept = history.filter(F.col("hour_bucket") < bound).select(
+    bound_micros = refresh_boundary(as_of, lookback, align)
+    kept = history.filter(F.col("hour_bucket") < ts_lit(bound_micros)).select(
         *[F.col(c).cast("long") if c == "total_count" else F.col(c) for c in SUMMARY_COLUMNS]
     )
-    fresh = hourly_summary(facts.filter(F.col("detected_at") >= bound), classes)
+    fresh = hourly_summary(facts_since(facts, bound_micros), classes)
     return kept.unionByName(_keyed(fresh, next_id(history, "summary_id"), as_of))
 
 

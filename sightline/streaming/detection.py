@@ -40,36 +40,40 @@ from sightline.operators.keys import assign_ids
 from sightline.operators.warehouse import check_unique_names
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import configure
-from sightline.sources.tables import bounded_broadcast
+from sightline.sources.tables import bounded_broadcast, table_path
 
 BATCH_PARTITIONS = ["ingest_id", "batch_id"]
 
 
 @dataclass(frozen=True)
 class WarehouseLayout:
-    """Folders of the tables the detection job writes, below one root."""
+    """Folders of the tables the detection job writes, below one warehouse root.
+
+    The names follow the warehouse convention (``<root>/<name>.parquet``), so
+    the report jobs read the stream's fact table from the same root.
+    """
 
     root: str
 
     @property
     def facts(self) -> str:
-        return f"{self.root}/detection_facts"
+        return table_path(self.root, "detection_facts")
 
     @property
     def rejects(self) -> str:
-        return f"{self.root}/rejected_frames"
+        return table_path(self.root, "rejected_frames")
 
     @property
     def frame_stats(self) -> str:
-        return f"{self.root}/frame_stats"
+        return table_path(self.root, "frame_stats")
 
     @property
     def metrics(self) -> str:
-        return f"{self.root}/batch_metrics"
+        return table_path(self.root, "batch_metrics")
 
     @property
     def hourly_parts(self) -> str:
-        return f"{self.root}/hourly_class_parts"
+        return table_path(self.root, "hourly_class_parts")
 
 
 class RecordedDetector:
