@@ -116,12 +116,10 @@ def _inspection(message: Column, value: Column) -> Column:
         ~out["_isnum_timestamp"] | F.isnan(seconds) | (seconds < 0) | (seconds >= MAX_EPOCH_SECONDS)
     )
     image = clean_base64(out["_str_image_b64"])
-    image_bad = (
-        ~out["_isstr_image_b64"]
-        | (F.length(image) == 0)
-        | (F.length(image) % 4 != 0)
-        | ~image.rlike(_BASE64_TEXT)
+    out["_b64ok_image_b64"] = F.coalesce(
+        (F.length(image) > 0) & (F.length(image) % 4 == 0) & image.rlike(_BASE64_TEXT), F.lit(False)
     )
+    image_bad = ~out["_isstr_image_b64"] | ~out["_b64ok_image_b64"]
     out["_reason"] = (
         F.when(~is_json, F.lit("not_json"))
         .when(~is_object, F.lit("not_object"))
@@ -193,8 +191,10 @@ def decode_pixels(payloads: pd.Series) -> pd.DataFrame:
 
 
 def image_bytes() -> Column:
-    """The decoded base64 image of a message (NULL when it is not valid base64)."""
-    return F.try_to_binary(clean_base64(_string("image_b64")), F.lit("base64"))
+    """The decoded base64 image of a message; NULL unless it is strict, padded base64."""
+    return F.when(
+        F.col("_b64ok_image_b64"), F.try_to_binary(clean_base64(_string("image_b64")), F.lit("base64"))
+    )
 
 
 def classify_messages(records: DataFrame) -> DataFrame:
