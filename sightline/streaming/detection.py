@@ -126,8 +126,10 @@ class RecordedDetector:
                 ).alias("_run")
             )
         )
-        # one row per frame of this micro-batch: bounded by the trigger size
-        joined = accepted.join(bounded_broadcast(chosen, self.max_broadcast_rows), POSITION, "left")
+        # one row per frame of the micro-batch, each with its box array: the
+        # join strategy is left to adaptive execution, which broadcasts by the
+        # measured size in bytes rather than by a row count
+        joined = accepted.join(chosen, POSITION, "left")
         return joined.select(
             *accepted.columns, F.col("_run").isNotNull().alias("has_run"), "_run.*"
         )
