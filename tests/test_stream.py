@@ -9,13 +9,11 @@ from sightline.operators import detections as det
 from sightline.operators import frames
 from sightline.operators.warehouse import lookup_source_key
 from sightline.plans import stream
-from sightline.plans.detections import latest_runs
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import new_work_dir
 from sightline.sources.tables import read_table
 from sightline.streaming.detection import WarehouseLayout, hourly_class_counts
 from tests.conftest import data_root
-from tests.oracle import assert_same_rows
 
 VALUE_COLUMNS = [c for c in STREAM_FACT_COLUMNS if c != "detection_id"]
 
