@@ -196,8 +196,13 @@ class DetectionJob:
         return max(self.first_id, int(last)) if last is not None else self.first_id
 
     def _dimensions(self):
-        """Size-checked (and so broadcastable) dimensions, decided once per job."""
+        """Size-checked (and so broadcastable) dimensions, decided once per job.
+
+        The source names are checked for uniqueness here, before the job's
+        first write: an ambiguous name would repeat facts.
+        """
         if not hasattr(self, "_dims"):
+            check_unique_names(self.sources, "stream_name")
             self._dims = (
                 bounded_broadcast(self.labels.select("class_idx", "class_name")),
                 bounded_broadcast(det.class_keys(self.classes)),
@@ -231,7 +236,7 @@ class DetectionJob:
         configure(spark)
         if batch.isEmpty():
             return
-        check_unique_names(self.sources, "stream_name")
+        self._dimensions()
         classified = (
             frames.classify_messages(frames.distinct_records(batch))
             .select(*POSITION, "record_ts", "value", "reason", *frames.frame_fields())
