@@ -140,3 +140,28 @@ def test_crash_between_facts_and_metrics_then_restart(spark):
     assert want.select(*VALUE_COLUMNS).exceptAll(got.select(*VALUE_COLUMNS)).count() == 0
     metrics = spark.read.parquet(crashed.metrics)
     assert metrics.count() == metrics.select("batch_id").distinct().count() == 3
+
+
+def test_ambiguous_sources_stop_the_batch_before_any_write(spark):
+    import os
+
+    from sightline.operators.warehouse import AmbiguousDimensionError
+    from sightline.streaming.detection import DetectionJob, RecordedDetector
+
+    root = data_root("sf0.001")
+    layout = WarehouseLayout(new_work_dir(spark, "ambiguous"))
+    # made-up source dimension for the test: one stream name twice
+    sources = spark.createDataFrame(
+        [(1, "gate-north-01", None), (2, "gate-north-01", None)], "source_id int, stream_name string, created_at timestamp"
+    )
+    job = DetectionJob(
+        layout=layout,
+        detector=RecordedDetector(read_table(spark, root, "detector_runs")),
+        labels=read_table(spark, root, "model_labels"),
+        classes=read_table(spark, root, "class_dim"),
+        sources=sources,
+        ingest_id="ambiguous",
+    )
+    with pytest.raises(AmbiguousDimensionError):
+        job.process_batch(read_table(spark, root, "frame_messages"), 0)
+    assert not os.path.exists(layout.root.replace("file:", ""))
