@@ -3,8 +3,9 @@
 ``decode_rgb`` turns PNG or JPEG bytes into 3-channel RGB pixels. Pillow is
 used when it is installed. Without it, PNG is decoded here with zlib and
 NumPy (all colour types, bit depths and Adam7 interlacing); JPEG then needs
-Pillow and is reported as undecodable. ``encode_png`` and ``encode_jpeg``
-write RGB pixels back out; ``resize_nearest`` stretches an image.
+Pillow and is reported as undecodable. ``encode_png`` (always) and
+``encode_jpeg`` (with Pillow) write RGB pixels back out; ``resize_nearest``
+stretches an image.
 
 These functions work on one image; Spark supplies the parallelism.
 """
@@ -256,3 +257,17 @@ def resize_nearest(width: int, height: int, rgb: bytes, new_width: int, new_heig
     ys = np.minimum(((np.arange(new_height) + 0.5) * height / new_height).astype(int), height - 1)
     xs = np.minimum(((np.arange(new_width) + 0.5) * width / new_width).astype(int), width - 1)
     return np.ascontiguousarray(pixels[ys][:, xs]).tobytes()
+
+
+def has_jpeg_codec() -> bool:
+    """Whether JPEG can be decoded and encoded here (Pillow is installed)."""
+    return _PIL_IMAGE is not None
+
+
+def encode_jpeg(width: int, height: int, rgb: bytes, quality: int) -> bytes:
+    """Encode 8-bit RGB pixels as a JPEG file; needs Pillow."""
+    if _PIL_IMAGE is None:
+        raise RuntimeError("JPEG encoding needs Pillow")
+    buffer = io.BytesIO()
+    _PIL_IMAGE.frombytes("RGB", (width, height), rgb).save(buffer, format="JPEG", quality=quality)
+    return buffer.getvalue()

@@ -88,14 +88,8 @@ def scan_images(listing: DataFrame, folder: str, glob: str = "*.png") -> DataFra
 
 
 def _encode(width: int, height: int, rgb: bytes) -> bytes:
-    if imagecodec._PIL_IMAGE is not None:
-        import io
-
-        buffer = io.BytesIO()
-        imagecodec._PIL_IMAGE.frombytes("RGB", (width, height), rgb).save(
-            buffer, format="JPEG", quality=JPEG_QUALITY
-        )
-        return buffer.getvalue()
+    if imagecodec.has_jpeg_codec():
+        return imagecodec.encode_jpeg(width, height, rgb, JPEG_QUALITY)
     return imagecodec.encode_png(width, height, rgb)
 
 
