@@ -319,3 +319,19 @@ def late_frames(accepted: DataFrame, lag="1 hour") -> DataFrame:
         "record_ts",
         (lag_micros / 1e6).alias("lag_seconds"),
     )
+
+
+def late_share_by_stream(accepted: DataFrame, lag="1 hour") -> DataFrame:
+    """Per stream name: frames, frames later than ``lag``, their share and the largest lag.
+
+    Frames later than the look-back never reach an hourly summary refreshed on
+    time, so the share says how much of each camera such a summary misses.
+    """
+    lag_micros = F.unix_micros("record_ts") - F.unix_micros("detected_at")
+    is_late = lag_micros > interval_micros(lag)
+    return accepted.groupBy("stream").agg(
+        F.count(F.lit(1)).alias("frames"),
+        F.count_if(is_late).alias("late_frames"),
+        (F.count_if(is_late) / F.count(F.lit(1))).alias("late_share"),
+        (F.max(lag_micros) / 1e6).alias("max_lag_seconds"),
+    )

@@ -190,3 +190,17 @@ def test_decoded_frames_have_full_pixels(spark):
     ).collect()
     assert rows and all(r.channels == 3 and r.n == r.width * r.height * 3 for r in rows)
     assert len(rows) >= len(_accepted(root))
+
+
+def test_late_share_by_stream(spark):
+    root = data_root("sf0.01")
+    groups = collections.defaultdict(list)
+    for v in _accepted(root).values():
+        groups[v["stream"]].append((v["record_ts"] - v["detected_at"]).total_seconds())
+    got = {r.stream: r for r in jobs.late_share_by_stream(spark, root).collect()}
+    assert got.keys() == groups.keys()
+    for stream, lags in groups.items():
+        late = sum(1 for lag in lags if lag > 3600)
+        row = got[stream]
+        assert (row.frames, row.late_frames) == (len(lags), late)
+        assert math.isclose(row.late_share, late / len(lags)) and math.isclose(row.max_lag_seconds, max(lags))
