@@ -107,3 +107,31 @@ def test_order_report(spark):
     df = spark.createDataFrame(rows, "hour_bucket string, class_name string, total_count long")
     got = [(r.hour_bucket[11:13], r.class_name) for r in order_report(df).collect()]
     assert got == [("00", "a"), ("01", "c"), ("01", "a"), ("01", "b")]
+
+
+def test_a_third_of_the_rows_in_one_group(spark):
+    """One group of copies holds a third of all rows: results stay exact and whole."""
+    from pyspark.sql import functions as F
+
+    from sightline.operators.reports import boxes_per_frame_histogram
+
+    base = read_table(spark, data_root("sf0.01"), "detection_facts")
+    n = base.count()
+    top = base.agg(F.max("detection_id")).first()[0]
+    original = base.orderBy("detection_id").first()
+    copies = spark.range(n // 2).select(
+        (F.col("id") + top + 1).alias("detection_id"),
+        *[F.lit(original[f.name]).cast(f.dataType).alias(f.name) for f in base.schema.fields if f.name != "detection_id"],
+    )
+    facts = base.unionByName(copies).repartition(16)
+    total = facts.count()
+    assert n // 2 >= total // 3
+    dupes = qc.find_duplicate_facts(facts).filter(F.col("original_id") == original.detection_id)
+    assert dupes.count() >= n // 2 and dupes.agg(F.min("copies")).first()[0] >= n // 2 + 1
+    kept = qc.dedupe_facts(facts)
+    assert kept.filter(F.col("frame_id") == original.frame_id).filter(
+        F.col("detection_id") == original.detection_id).count() == 1
+    hist = {r.boxes: r.frames for r in boxes_per_frame_histogram(facts).collect()}
+    assert sum(b * f for b, f in hist.items()) == total
+    ids = wh.assign_detection_ids(facts)
+    assert ids.agg(F.min("new_id"), F.max("new_id"), F.countDistinct("new_id")).first() == (1, total, total)
