@@ -53,9 +53,30 @@ PIXELS = StructType(
 )
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per record position (copies of a record are identical)."""
-    return messages.dropDuplicates(POSITION)
+def distinct_records(messages: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
+    """One row per record position (copies of a record are identical).
+
+    Positions are counted on the key columns alone, a small hash aggregate.
+    When the repeated positions are few (at most ``max_repeated``), rows at
+    a position seen once pass through a broadcast anti-join without any
+    shuffle, and only the repeated positions are deduplicated; the message
+    texts, the bulk of the bytes, are then never shuffled or sorted. With
+    many repeats it falls back to deduplicating every position.
+    """
+    counts = messages.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = counts.filter(F.col("_copies") > 1).select(*POSITION)
+    if repeated.limit(max_repeated + 1).count() > max_repeated:
+        return messages.dropDuplicates(POSITION)
+    repeated = F.broadcast(repeated)
+    once = messages.join(repeated, POSITION, "left_anti")
+    copies = messages.join(repeated, POSITION, "left_semi").dropDuplicates(POSITION)
+    records = once.unionByName(copies)
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        # fewer input splits than cores means a small input: spread it so the
+        # per-record parsing and image checks use every core
+        records = records.repartition(cores)
+    return records
 
 
 def _present(key: str) -> Column:
