@@ -234,18 +234,24 @@ class DetectionJob:
         """Validate, detect, filter and load one micro-batch of log records."""
         spark = batch.sparkSession
         configure(spark)
-        if batch.isEmpty():
-            return
-        self._dimensions()
-        classified = (
-            frames.classify_messages(frames.distinct_records(batch))
-            .select(*POSITION, "record_ts", "value", "reason", *frames.frame_fields())
-            .persist()
-        )
+        # several actions read the micro-batch: keep it instead of re-reading
+        # the source and re-running the streaming deduplication for each
+        batch = batch.persist()
         try:
-            self._load(spark, classified, batch_id)
+            if batch.isEmpty():
+                return
+            self._dimensions()
+            classified = (
+                frames.classify_messages(frames.distinct_records(batch))
+                .select(*POSITION, "record_ts", "value", "reason", *frames.frame_fields())
+                .persist()
+            )
+            try:
+                self._load(spark, classified, batch_id)
+            finally:
+                classified.unpersist()
         finally:
-            classified.unpersist()
+            batch.unpersist()
 
     def _load(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
         accepted = classified.filter(F.col("reason").isNull()).drop("reason")
