@@ -181,3 +181,15 @@ def test_real_folder_through_the_image_source(spark, scratch_dir):
     assert sorted(m["filename"] for m in sent) == ["a.png", "b.png"]
     sizes = {imagecodec.decode_rgb(base64.b64decode(m["image_b64"]))[:2] for m in sent}
     assert sizes == {(640, 640)}
+
+
+def test_message_folder_round_trip(spark, scratch_dir):
+    from sightline.sources.messages import read_frame_messages_text, write_frame_messages
+
+    root = data_root("odd")
+    values = spark.read.parquet(f"{root}/frame_messages.parquet").select("value")
+    target = f"{scratch_dir}/messages"
+    write_frame_messages(values, target)
+    back = read_frame_messages_text(spark, target)
+    assert back.count() == values.count()
+    assert back.exceptAll(values).count() == 0 and values.exceptAll(back).count() == 0

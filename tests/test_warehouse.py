@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sightline.operators import quality as qc
 from sightline.operators import summary as summary_ops
@@ -135,3 +136,28 @@ def test_a_third_of_the_rows_in_one_group(spark):
     assert sum(b * f for b, f in hist.items()) == total
     ids = wh.assign_detection_ids(facts)
     assert ids.agg(F.min("new_id"), F.max("new_id"), F.countDistinct("new_id")).first() == (1, total, total)
+
+
+def test_count_in_range_for_one_class(spark):
+    from sightline.operators.reports import count_in_range
+
+    # made-up summary rows for the test, two of them for the same hour
+    summary = spark.createDataFrame(
+        [("2025-03-01 10:00:00", "van", 3), ("2025-03-01 10:00:00", "van", 2), ("2025-03-01 11:00:00", "van", 4),
+         ("2025-03-01 09:00:00", "van", 7), ("2025-03-01 10:00:00", "Van", 9)],
+        "hour_bucket string, class_name string, total_count int",
+    ).withColumn("hour_bucket", F.to_timestamp("hour_bucket"))
+    got = count_in_range(summary, "van", "2025-03-01 10:00:00", "2025-03-01 12:00:00").collect()
+    assert [(r.class_name, r.detections) for r in got] == [("van", 9)]
+    none = count_in_range(summary, "tram", "2025-03-01 10:00:00", "2025-03-01 12:00:00").collect()
+    assert [(r.class_name, r.detections) for r in none] == [("tram", 0)]
+
+
+def test_register_new_classes_skips_long_names(spark):
+    classes = spark.createDataFrame([(1, "van", "vehicle")], "class_id int, class_name string, category string")
+    # made-up labels for the test: a known name, a new one, a repeat and one over 100 characters
+    labels = spark.createDataFrame(
+        [(0, "van"), (1, "tram"), (2, "tram"), (3, "x" * 101)], "class_idx int, class_name string"
+    )
+    got = sorted((r.class_id, r.class_name, r.category) for r in wh.register_new_classes(classes, labels).collect())
+    assert got == [(1, "van", "vehicle"), (2, "tram", None)]
