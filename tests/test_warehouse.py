@@ -112,8 +112,6 @@ def test_order_report(spark):
 
 def test_a_third_of_the_rows_in_one_group(spark):
     """One group of copies holds a third of all rows: results stay exact and whole."""
-    from pyspark.sql import functions as F
-
     from sightline.operators.reports import boxes_per_frame_histogram
 
     base = read_table(spark, data_root("sf0.01"), "detection_facts")
