@@ -444,3 +444,35 @@ def backfill(
         job_for_ingest(backfill_ingest).process_batch(fresh, 0 if used is None else used + 1)
     facts = spark.read.parquet(layout.facts)
     return facts.join(positions, POSITION, "left_semi").select(*STREAM_FACT_COLUMNS)
+
+
+def stream_lag(spark: SparkSession, layout: WarehouseLayout, records: DataFrame) -> DataFrame:
+    """Per log partition: how far the records handled by the stream trail the log.
+
+    A record is handled once it has a frame-stats or reject row. For each
+    ``(topic, record_partition)`` of ``records``: the newest offset and record
+    time in the log, the newest handled ones, the distinct records after the
+    newest handled offset, and the lag in seconds between the two times.
+    """
+    position_schema = "topic string, record_partition int, record_offset long"
+    handled = (
+        read_optional(spark, layout.frame_stats, position_schema)
+        .select(*POSITION)
+        .unionByName(read_optional(spark, layout.rejects, position_schema).select(*POSITION))
+        .groupBy("topic", "record_partition")
+        .agg(F.max("record_offset").alias("handled_offset"))
+    )
+    # one row per log partition: bounded by the topic's partition count
+    marks = F.broadcast(handled)
+    keyed = records.select(*POSITION, "record_ts").join(marks, ["topic", "record_partition"], "left")
+    after = F.col("handled_offset").isNull() | (F.col("record_offset") > F.col("handled_offset"))
+    per_partition = keyed.groupBy("topic", "record_partition").agg(
+        F.max("record_offset").alias("log_offset"),
+        F.max("record_ts").alias("log_ts"),
+        F.max("handled_offset").alias("handled_offset"),
+        F.max(F.when(F.col("record_offset") == F.col("handled_offset"), F.col("record_ts"))).alias("handled_ts"),
+        F.count_distinct(F.when(after, F.col("record_offset"))).alias("pending_records"),
+    )
+    return per_partition.withColumn(
+        "lag_seconds", (F.unix_micros("log_ts") - F.unix_micros("handled_ts")) / 1e6
+    )
