@@ -1,0 +1 @@
+"""Jobs of ``(spark, root, **params)`` over a warehouse folder, built from the operators."""

@@ -1,0 +1 @@
+"""Readers and writers: warehouse tables (Parquet, JDBC), frame messages (Kafka, files), image folders."""

@@ -1,0 +1 @@
+"""The Structured Streaming detection job, its backfill and its backlog report."""
