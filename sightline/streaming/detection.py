@@ -166,7 +166,14 @@ class DetectionJob:
     # ---- helpers -------------------------------------------------------------
 
     def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
-        tagged = df.withColumn("ingest_id", F.lit(self.ingest_id)).withColumn(
+        """Replace this batch's partitions of a table with ``df``.
+
+        Rows are gathered into one file per written partition (a shuffle, so
+        the work before it keeps its parallelism); a micro-batch is bounded,
+        and fewer, larger files keep the table cheap to list and read.
+        """
+        gathered = df.repartition(*extra_partitions) if extra_partitions else df.repartition(1)
+        tagged = gathered.withColumn("ingest_id", F.lit(self.ingest_id)).withColumn(
             "batch_id", F.lit(int(batch_id)).cast("long")
         )
         (
