@@ -3,10 +3,11 @@
 ``row_number()`` over an unpartitioned window moves every row to one task.
 Instead the rows are range-partitioned and sorted by the key order (Spark
 samples the keys to balance the ranges), each row records its partition and
-its place in it (``monotonically_increasing_id``), and the result is
-checkpointed so that the partition layout is fixed. A per-partition count,
-one row per partition and hence bounded by the partition count, gives each
-partition its offset, and a broadcast join adds it back.
+its place in it (``monotonically_increasing_id``), and the tagged rows are
+written once to the shared checkpoint folder, which fixes the tags. A
+per-partition count, one row per partition and hence bounded by the
+partition count, gives each partition its offset, and a broadcast join adds
+it back.
 
 The order must be total (end with a unique column) for the ids to be
 reproducible; ties are otherwise broken arbitrarily.
@@ -17,19 +18,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sightline.session import checkpoint_root
+from sightline.session import new_work_dir
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
 def assign_ids(df: DataFrame, order_by: list, start: int = 0, id_col: str = "new_id") -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based place in ``order_by`` order."""
-    checkpoint_root(df.sparkSession)
-    tagged = (
-        df.orderBy(*order_by)
-        .withColumn("_row_tag", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    spark = df.sparkSession
+    staged = new_work_dir(spark, "keys")
+    # The sorted rows are written once, tag included, to the shared folder;
+    # the tag is a stored value from then on, so retries and re-reads cannot
+    # change it, and the lineage to the sort is cut.
+    df.orderBy(*order_by).withColumn("_row_tag", F.monotonically_increasing_id()).write.parquet(staged)
+    tagged = spark.read.parquet(staged)
     part = F.shiftright(F.col("_row_tag"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
