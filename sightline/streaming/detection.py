@@ -237,8 +237,13 @@ class DetectionJob:
 
     # ---- the batch -----------------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Validate, detect, filter and load one micro-batch of log records."""
+    def process_batch(self, batch: DataFrame, batch_id: int, distinct: bool = False) -> None:
+        """Validate, detect, filter and load one micro-batch of log records.
+
+        ``distinct`` says the batch already holds one row per record position,
+        as the stream's deduplication guarantees; otherwise copies are dropped
+        here first.
+        """
         spark = batch.sparkSession
         configure(spark)
         # several actions read the micro-batch: keep it instead of re-reading
@@ -248,8 +253,9 @@ class DetectionJob:
             if batch.isEmpty():
                 return
             self._dimensions()
+            records = batch if distinct else frames.distinct_records(batch)
             classified = (
-                frames.classify_messages(frames.distinct_records(batch))
+                frames.classify_messages(records)
                 .select(*POSITION, "record_ts", "value", "reason", *frames.frame_fields())
                 .persist()
             )
@@ -352,7 +358,7 @@ def start_detection_stream(
     """
     deduped = records.withWatermark("record_ts", dedupe_delay).dropDuplicatesWithinWatermark(POSITION)
     writer = (
-        deduped.writeStream.foreachBatch(job.process_batch)
+        deduped.writeStream.foreachBatch(lambda batch, batch_id: job.process_batch(batch, batch_id, distinct=True))
         .option("checkpointLocation", checkpoint)
         .queryName(f"detections-{job.ingest_id}")
     )
