@@ -165,3 +165,38 @@ def test_ambiguous_sources_stop_the_batch_before_any_write(spark):
     with pytest.raises(AmbiguousDimensionError):
         job.process_batch(read_table(spark, root, "frame_messages"), 0)
     assert not os.path.exists(layout.root.replace("file:", ""))
+
+
+def test_frames_without_a_run_or_with_a_failed_run_are_rejected(spark):
+    from sightline.streaming.detection import DetectionJob, RecordedDetector
+
+    root = data_root("sf0.001")
+    accepted = frames.parse_frame_messages(read_table(spark, root, "frame_messages")).select(*POSITION)
+    first, second = [tuple(r) for r in accepted.orderBy(*POSITION).limit(2).collect()]
+    runs = read_table(spark, root, "detector_runs")
+
+    def at(position):
+        return (
+            (F.col("topic") == position[0])
+            & (F.col("record_partition") == position[1])
+            & (F.col("record_offset") == position[2])
+        )
+
+    # made-up detector output for the test: one frame loses its runs, another's runs fail
+    altered = runs.filter(~at(first)).withColumn(
+        "error", F.when(at(second), F.lit("detector crashed")).otherwise(F.col("error"))
+    )
+    layout = WarehouseLayout(new_work_dir(spark, "missing-runs"))
+    job = DetectionJob(
+        layout=layout,
+        detector=RecordedDetector(altered),
+        labels=read_table(spark, root, "model_labels"),
+        classes=read_table(spark, root, "class_dim"),
+        sources=read_table(spark, root, "source_dim"),
+        ingest_id="missing-runs",
+    )
+    job.process_batch(read_table(spark, root, "frame_messages"), 0)
+    reasons = {tuple(r[:3]): r.reason for r in spark.read.parquet(layout.rejects).select(*POSITION, "reason").collect()}
+    assert reasons[first] == "no_run" and reasons[second] == "detector_error"
+    facts = spark.read.parquet(layout.facts).select(*POSITION).distinct().collect()
+    assert first not in {tuple(r) for r in facts} and second not in {tuple(r) for r in facts}
