@@ -40,3 +40,41 @@ def test_ordered_reports(spark, scale):
     root = data_root(scale)
     assert_same_rows(jobs.class_report(spark, root), root, jobs.CLASS_REPORT_SQL, ordered=True)
     assert_same_rows(jobs.preview_detections(spark, root), root, jobs.PREVIEW_DETECTIONS_SQL, ordered=True)
+
+
+def test_exact_mean_matches_decimal_arithmetic(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from sightline.functions.rounding import exact_mean_half_up
+
+    rng = random.Random(5)
+    rows, want = [], {}
+    for group in range(300):
+        size = rng.randint(1, 12)
+        values = [rng.choice([None, rng.randint(0, 10000) / 1e4, 0.4001, 0.4002, 0.5, 0.9999]) for _ in range(size)]
+        if group % 50 == 0:
+            values.append(float("nan"))
+        rows += [(group, v) for v in values]
+        finite = [Decimal(str(v)) for v in values if v is not None and v == v]
+        if any(v != v for v in values if v is not None):
+            want[group] = ("nan", "nan")
+        elif not finite:
+            want[group] = (None, None)
+        else:
+            mean = sum(finite) / len(finite)
+            want[group] = (
+                float(mean.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)),
+                float(mean.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)),
+            )
+    df = spark.createDataFrame(rows, "g int, c double")
+    got = df.groupBy("g").agg(
+        exact_mean_half_up("c", 4).alias("m4"), exact_mean_half_up("c", 3).alias("m3")
+    ).collect()
+    assert len(got) == len(want)
+    for r in got:
+        expected = want[r.g]
+        if expected[0] == "nan":
+            assert r.m4 != r.m4 and r.m3 != r.m3
+        else:
+            assert (r.m4, r.m3) == expected, r.g
