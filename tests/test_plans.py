@@ -25,6 +25,8 @@ def test_flagship_broadcasts_the_dimension_and_prunes_columns(spark):
     assert "BroadcastHashJoin" in plan
     assert "ReadSchema: struct<detected_at:timestamp,class_id:int,confidence:double>" in plan
     assert "PushedFilters: [IsNotNull(class_id)]" in plan
+    # partial aggregation on the map side, then one shuffle of the partial states
+    assert "partial_count" in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_messages_are_parsed_once(spark):
