@@ -188,7 +188,14 @@ class DetectionJob:
 
         A batch that already recorded its range (a replay) reuses it;
         otherwise the range follows the largest id any batch handed out.
+        Within one run of the job, batches come in order and are not replayed
+        (Spark replays only after a restart, with a new job), so after its
+        first batch the job carries the next start forward instead of reading
+        the metrics table again.
         """
+        carried = getattr(self, "_carried", None)
+        if carried is not None and batch_id > carried[0]:
+            return carried[1]
         try:
             metrics = spark.read.parquet(self.layout.metrics)
         except AnalysisException:
@@ -316,8 +323,9 @@ class DetectionJob:
                 F.avg("latency_ms").alias("_latency"),
                 F.max("model_name").alias("model"),
             ).first()
+            rows = summary["rows_written"] if summary["frames"] > 0 else 0
+            self._carried = (int(batch_id), start + rows)
             if summary["frames"] > 0:
-                rows = summary["rows_written"]
                 metrics = spark.createDataFrame(
                     [
                         (
