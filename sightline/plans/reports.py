@@ -9,8 +9,8 @@ with an independent engine.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sightline.functions.timefns import to_micros, truncate_hour_micros
 from sightline.operators import quality as qc
 from sightline.operators import reports as ops
 from sightline.plans.clock import LOG_CLOCK_SQL, resolve_clock
@@ -95,10 +95,9 @@ FROM (SELECT count(*) FILTER (WHERE confidence IS NULL) AS n1,
 
 SUMMARY_ROW_COUNT_SQL = "SELECT count(*) AS row_count FROM summary_history"
 
-COUNT_IN_RANGE_SQL = f"""
+COUNT_IN_RANGE_SQL = """
 WITH bounds AS (
-  SELECT date_trunc('hour', {LOG_CLOCK_SQL}) AS end_at,
-         date_trunc('hour', {LOG_CLOCK_SQL}) - INTERVAL 24 HOUR AS start_at
+  SELECT min(hour_bucket) AS start_at, max(hour_bucket) + INTERVAL 1 HOUR AS end_at FROM summary_history
 )
 SELECT n.class_name, CAST(coalesce(sum(s.total_count), 0) AS BIGINT) AS detections
 FROM (SELECT DISTINCT class_name FROM class_dim) n
@@ -221,14 +220,18 @@ def count_in_range(
 ) -> DataFrame:
     """Detections per class between two hours, answered from the stored summary.
 
-    Defaults: every warehouse class, over the 24 hours before the clock's hour.
+    Defaults: every warehouse class, over the whole span of the stored summary
+    (its first hour up to the end of its last hour).
     """
-    if end is None:
-        end = truncate_hour_micros(resolve_clock(spark, root, None))
-    if start is None:
-        start = to_micros(end) - 24 * 3_600_000_000
+    summary = read_table(spark, root, "summary_history")
+    if start is None or end is None:
+        first, last = summary.agg(F.unix_micros(F.min("hour_bucket")), F.unix_micros(F.max("hour_bucket"))).first()
+        if first is None:
+            raise ValueError("the stored summary is empty; pass start and end")
+        start = first if start is None else start
+        end = last + 3_600_000_000 if end is None else end
     names = class_name if class_name is not None else _classes(spark, root)
-    return ops.count_in_range(read_table(spark, root, "summary_history"), names, start, end)
+    return ops.count_in_range(summary, names, start, end)
 
 
 def top_classes_per_source(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
