@@ -22,6 +22,7 @@ _MODULES = [reports, frames, detections, summary, warehouse, images, stream]
 
 
 def find_job(name: str):
+    """The job of ``sightline.plans`` with this name."""
     for module in _MODULES:
         job = getattr(module, name, None)
         if callable(job) and not name.startswith("_"):
@@ -41,6 +42,7 @@ def _value(text: str):
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="python -m sightline", description=__doc__.split("\n\n")[0])
     parser.add_argument("job")
     parser.add_argument("root")

@@ -37,6 +37,7 @@ class ImageDecodeError(ValueError):
 
 
 def image_format(data: bytes) -> str | None:
+    """``png``, ``jpeg`` or None, from the file signature."""
     if data[:8] == PNG_SIGNATURE:
         return "png"
     if data[:3] == JPEG_SIGNATURE:

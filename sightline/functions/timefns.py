@@ -64,10 +64,12 @@ def ts_lit(micros: int) -> Column:
 
 
 def micros_to_iso(micros: int) -> str:
+    """ISO text of a clock in microseconds."""
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)).isoformat(sep=" ")
 
 
 def truncate_hour_micros(micros: int) -> int:
+    """The start of the hour holding a clock in microseconds."""
     return micros - micros % _UNITS["hour"]
 
 

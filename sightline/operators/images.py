@@ -58,6 +58,7 @@ def glob_to_regex(glob: str) -> str:
 
 
 def base_name(path: Column) -> Column:
+    """The file name after the last ``/`` of a path."""
     return F.substring_index(path, "/", -1)
 
 

@@ -26,4 +26,5 @@ def log_clock(spark: SparkSession, root: str) -> int:
 
 
 def resolve_clock(spark: SparkSession, root: str, as_of) -> int:
+    """The given clock in microseconds, or the log's clock when none is given."""
     return log_clock(spark, root) if as_of is None else to_micros(as_of)

@@ -44,22 +44,27 @@ LEFT JOIN model_labels l ON l.class_idx = r.b.class_idx
 
 
 def explode_detections(spark: SparkSession, root: str) -> DataFrame:
+    """One row per candidate box of every detector run, with its position in the run."""
     return ops.explode_detections(_runs(spark, root))
 
 
 def filter_confidence(spark: SparkSession, root: str, threshold: float = CONFIDENCE_THRESHOLD) -> DataFrame:
+    """Candidate boxes scoring at least the threshold; NaN and NULL scores dropped."""
     return ops.filter_confidence(_runs(spark, root), threshold)
 
 
 def suppress_overlaps(spark: SparkSession, root: str, iou: float = IOU_THRESHOLD) -> DataFrame:
+    """Boxes kept by the threshold and greedy per-class suppression."""
     return ops.suppress_overlaps(_runs(spark, root), CONFIDENCE_THRESHOLD, iou)
 
 
 def label_detections(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate box with the model's class name for its index."""
     return ops.label_detections(_runs(spark, root), read_table(spark, root, "model_labels"))
 
 
 def format_boxes(spark: SparkSession, root: str) -> DataFrame:
+    """Every candidate box rounded as the fact table stores it."""
     return ops.format_boxes(_runs(spark, root))
 
 
@@ -119,6 +124,7 @@ def _accepted(spark, root):
 
 
 def frame_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per processed frame: boxes kept and model latency, empty frames included."""
     stats = frame_statistics(_runs(spark, root), _accepted(spark, root), CONFIDENCE_THRESHOLD, IOU_THRESHOLD)
     return stats.drop("model_name")
 

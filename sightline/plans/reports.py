@@ -168,37 +168,45 @@ def hourly_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_summary_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly detections and exact mean confidence per source and class."""
     return ops.hourly_summary_by_source(_facts(spark, root), _classes(spark, root))
 
 
 def join_classes(spark: SparkSession, root: str) -> DataFrame:
+    """Facts of known classes with class name and category."""
     return ops.join_classes(_facts(spark, root), _classes(spark, root)).select(
         "detection_id", "class_id", "class_name", "category", "detected_at", "confidence"
     )
 
 
 def class_report(spark: SparkSession, root: str) -> DataFrame:
+    """Detections and mean confidence per class over all time, largest first."""
     return ops.class_report(_facts(spark, root), _classes(spark, root))
 
 
 def category_report(spark: SparkSession, root: str) -> DataFrame:
+    """Detections, classes and mean confidence per class category."""
     return ops.category_report(_facts(spark, root), _classes(spark, root))
 
 
 def trailing_window(spark: SparkSession, root: str, as_of=None, lookback="1 hour") -> DataFrame:
+    """Facts of the look-back window before the clock, with no upper bound."""
     clock = resolve_clock(spark, root, as_of)
     return ops.trailing_window(_facts(spark, root), clock, lookback)
 
 
 def preview_detections(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
+    """The first ``n`` facts by id, all columns."""
     return ops.preview_detections(_facts(spark, root), n)
 
 
 def count_null_confidence(spark: SparkSession, root: str) -> DataFrame:
+    """One row: facts without a confidence."""
     return qc.count_null_confidence(_facts(spark, root))
 
 
 def count_future_events(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """One row: facts stamped after the clock."""
     return qc.count_future_events(_facts(spark, root), resolve_clock(spark, root, as_of))
 
 
@@ -212,6 +220,7 @@ def quality_gate(spark: SparkSession, root: str, as_of=None, enforce: bool = Fal
 
 
 def summary_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """One row: rows of the stored summary."""
     return ops.summary_row_count(read_table(spark, root, "summary_history"))
 
 
@@ -235,30 +244,37 @@ def count_in_range(
 
 
 def top_classes_per_source(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """Each source's ``k`` most frequent warehouse classes."""
     return ops.top_classes_per_source(_facts(spark, root), _classes(spark, root), k)
 
 
 def boxes_per_frame_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """How many frames hold each number of stored detections."""
     return ops.boxes_per_frame_histogram(_facts(spark, root))
 
 
 def unknown_class_share(spark: SparkSession, root: str) -> DataFrame:
+    """Per source: facts without a usable class, and their share."""
     return ops.unknown_class_share(_facts(spark, root), _classes(spark, root))
 
 
 def approx_distinct_frames_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct frames and exact detections per hour and class."""
     return ops.approx_distinct_frames_per_hour(_facts(spark, root), _classes(spark, root))
 
 
 def latency_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p95 and p99 model latency per detector version."""
     return ops.latency_percentiles(read_table(spark, root, "detector_runs"))
 
 
 def find_duplicate_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Fact rows that repeat an earlier row but for their id."""
     return qc.find_duplicate_facts(_facts(spark, root))
 
 
 def dedupe_facts(spark: SparkSession, root: str) -> DataFrame:
+    """The facts without repeated rows, keeping the first-loaded copy."""
     return qc.dedupe_facts(_facts(spark, root))
 
 

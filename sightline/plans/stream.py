@@ -83,6 +83,7 @@ def run_detection_stream(
 
 
 def stream_facts(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
+    """The fact table written by the stream, with record positions."""
     return read_optional(
         spark, layout.facts, "topic string, record_partition int, record_offset long, det_idx int, "
         "detection_id long, frame_id string, detected_at timestamp, class_id int, source_id int, "
@@ -96,20 +97,24 @@ def detection_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_frame_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Frame statistics written by the stream over the whole log."""
     layout = run_detection_stream(spark, root)
     return spark.read.parquet(layout.frame_stats).select(*POSITION, "detections", "latency_ms")
 
 
 def stream_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records written by the stream over the whole log."""
     layout = run_detection_stream(spark, root)
     return spark.read.parquet(layout.rejects).select(*POSITION, "reason")
 
 
 def stream_hourly_class_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly class counts the stream keeps, over the whole log."""
     return hourly_class_counts(spark, run_detection_stream(spark, root))
 
 
 def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """One metrics row per non-empty micro-batch of the stream."""
     layout = run_detection_stream(spark, root)
     return spark.read.parquet(layout.metrics).select(
         "consumer_id",

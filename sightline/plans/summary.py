@@ -136,9 +136,11 @@ def gated_summary_refresh(spark: SparkSession, root: str, as_of=None, lookback="
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stored summary against a fresh computation, labelled per hour and class."""
     history, facts, classes = _inputs(spark, root)
     return ops.reconcile(history, facts, classes)
 
 
 def dedupe_summary_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The stored summary with only the latest row per hour and class."""
     return ops.dedupe_summary_rows(read_table(spark, root, "summary_history"))

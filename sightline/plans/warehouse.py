@@ -54,12 +54,15 @@ def seed_dimensions(spark: SparkSession, root: str, seeds=None) -> DataFrame:
 
 
 def register_new_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class dimension plus the model's class names it lacks."""
     return ops.register_new_classes(read_table(spark, root, "class_dim"), read_table(spark, root, "model_labels"))
 
 
 def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct fact timestamp with its calendar parts."""
     return ops.build_time_dimension(read_table(spark, root, "detection_facts"))
 
 
 def assign_detection_ids(spark: SparkSession, root: str, start: int = 0) -> DataFrame:
+    """Dense new detection ids in event order."""
     return ops.assign_detection_ids(read_table(spark, root, "detection_facts"), start)

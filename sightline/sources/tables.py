@@ -25,6 +25,7 @@ STAR_SCHEMA = {
 
 
 def table_path(root: str, name: str) -> str:
+    """Where table ``name`` lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

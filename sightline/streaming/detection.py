@@ -375,6 +375,7 @@ def start_detection_stream(
 
 
 def read_facts(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
+    """The fact table written by the detection job."""
     return spark.read.parquet(layout.facts)
 
 
