@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 _BLANK = np.zeros(256, dtype=bool)
@@ -31,6 +33,18 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
+def running_hashes(raw: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes the bytes from ``starts`` to ``ends``, all stretches at once."""
+    up, down = _power_tables(len(raw) + 1)
+    sums = np.concatenate([[np.uint64(0)], np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)])])
+
+    def hashes(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        # a stretch's polynomial is a difference of running sums, moved back to the text's start
+        return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+
+    return hashes
+
+
 def word_hashes(text: bytes) -> np.ndarray:
     """A 64-bit hash per blank-separated word, A-Z taken as a-z."""
     raw = _LOWER[np.frombuffer(text, dtype=np.uint8)]
@@ -38,10 +52,7 @@ def word_hashes(text: bytes) -> np.ndarray:
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if not len(starts):
         return np.empty(0, dtype=np.uint64)
-    up, down = _power_tables(len(raw) + 1)
-    # a word's polynomial is a difference of running sums, moved back to the text's start
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * up[: len(raw)])])
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    return running_hashes(raw)(starts, ends)
 
 
 def shingle_set(text: bytes | None, width: int = 4) -> np.ndarray:
