@@ -2,8 +2,8 @@
 
 ``decode_rgb`` turns PNG or JPEG bytes into 3-channel RGB pixels. Pillow is
 used when it is installed. Without it, PNG is decoded here with zlib and
-NumPy (all colour types, bit depths and Adam7 interlacing); JPEG then needs
-Pillow and is reported as undecodable. ``encode_png`` (always) and
+NumPy (all colour types, bit depths and Adam7 interlacing); a JPEG then raises
+:class:`MissingDecoderError`, so that good frames are not taken for bad ones. ``encode_png`` (always) and
 ``encode_jpeg`` (with Pillow) write RGB pixels back out; ``resize_nearest``
 stretches an image.
 
@@ -36,6 +36,10 @@ class ImageDecodeError(ValueError):
     """The bytes are not a decodable PNG or JPEG image."""
 
 
+class MissingDecoderError(RuntimeError):
+    """The image is in a format whose decoder is not installed."""
+
+
 def image_format(data: bytes) -> str | None:
     """``png``, ``jpeg`` or None, from the file signature."""
     if data[:8] == PNG_SIGNATURE:
@@ -51,12 +55,12 @@ def decode_rgb(data: bytes) -> tuple[int, int, bytes]:
         raise ImageDecodeError("empty payload")
     kind = image_format(data)
     if kind == "png" and _PIL_IMAGE is None:
-        pixels = _decode_png(bytes(data))
+        pixels = _checked_png(bytes(data))
         return pixels.shape[1], pixels.shape[0], pixels.tobytes()
     if kind is None:
         raise ImageDecodeError("not a PNG or JPEG image")
     if _PIL_IMAGE is None:
-        raise ImageDecodeError("JPEG decoding needs Pillow")
+        raise MissingDecoderError("the frames hold JPEG images: install Pillow on the executors to decode them")
     try:
         with _PIL_IMAGE.open(io.BytesIO(data)) as img:
             img.load()
@@ -75,11 +79,20 @@ def probe_size(data: bytes) -> tuple[int, int]:
     its time; no PNG passes this check and then fails to decode.
     """
     if data and image_format(data) == "png" and _PIL_IMAGE is None:
-        return _decode_png(bytes(data), pixels=False)
+        return _checked_png(bytes(data), pixels=False)
     width, height, _ = decode_rgb(data)
     return width, height
 
 
+def _checked_png(data: bytes, pixels: bool = True):
+    try:
+        return _decode_png(data, pixels)
+    except ImageDecodeError:
+        raise
+    except (ValueError, IndexError, OverflowError, struct.error, MemoryError) as exc:
+        raise ImageDecodeError(f"malformed PNG: {exc}") from exc
+
+
 def _decode_png(data: bytes, pixels: bool = True):
     pos, header, palette, idat, ended = 8, None, None, [], False
     while pos + 8 <= len(data):
@@ -119,7 +132,7 @@ def _decode_png(data: bytes, pixels: bool = True):
         raise ImageDecodeError("image data ends early")
     channels = _CHANNELS[color]
     bits = depth * channels
-    if not pixels:
+    if not pixels and color != 3:  # palette indexes show only in unfiltered rows
         _check_rows(raw, width, height, bits, interlace)
         return width, height
     if interlace == 0:
@@ -139,7 +152,8 @@ def _decode_png(data: bytes, pixels: bool = True):
             image[y0::dy, x0::dx] = _to_samples(rows, pw, ph, depth, channels)
         if offset != len(raw):
             raise ImageDecodeError("image data has the wrong size")
-    return _to_rgb(image, color, depth, palette)
+    rgb = _to_rgb(image, color, depth, palette)
+    return rgb if pixels else (width, height)
 
 
 def _check_rows(raw: bytes, width: int, height: int, bits: int, interlace: int) -> None:

@@ -122,7 +122,9 @@ def suppress_overlaps(runs: DataFrame, threshold: float = 0.4, iou: float = 0.45
     """Boxes kept by the threshold and greedy per-class suppression, one row each."""
     return (
         with_kept_boxes(runs.select("run_id", "boxes"), threshold, iou)
-        .select("run_id", F.inline("kept"))
+        # an outer generator: Spark adds no filter on the array, which would suppress again
+        .select("run_id", F.inline_outer("kept"))
+        .filter("cand_idx IS NOT NULL")
         .select(*CANDIDATE_COLUMNS)
     )
 

@@ -18,10 +18,12 @@ once: re-reads repeat a record whole, so any copy stands for it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from sightline.functions.imagecodec import ImageDecodeError, decode_rgb, probe_size
 from sightline.functions.timefns import (
@@ -43,14 +45,6 @@ _BASE64_TEXT = r"^[A-Za-z0-9+/]*={0,2}$"
 IMAGE_SIZE = StructType(
     [StructField("width", IntegerType()), StructField("height", IntegerType())]
 )
-PIXELS = StructType(
-    [
-        StructField("width", IntegerType()),
-        StructField("height", IntegerType()),
-        StructField("channels", IntegerType()),
-        StructField("data", BinaryType()),
-    ]
-)
 
 
 def distinct_records(messages: DataFrame, max_repeated: int = 1_000_000) -> DataFrame:
@@ -108,16 +102,15 @@ def clean_base64(text: Column) -> Column:
     return F.translate(text, "\r\n", "")
 
 
-def _inspection(message: Column, value: Column) -> Column:
+def _inspection(message: Column) -> Column:
     """All typed fields of one parsed message, and its first structural failure.
 
     Built inside a one-element ``transform`` so the parsed message is a bound
     variable: the JSON text is parsed once per row however many fields and
     checks refer to it.
     """
-    text_end = F.substring(F.rtrim(value, F.lit(" \t\r\n")), -1, 1)
     is_json = message.isNotNull()
-    is_object = is_json & F.schema_of_variant(message).startswith("OBJECT") & (text_end == "}")
+    is_object = is_json & F.schema_of_variant(message).startswith("OBJECT")
     out = {"_is_json": is_json, "_is_object": is_object}
     for key in MESSAGE_KEYS:
         field = F.when(is_object, F.variant_get(message, f"$.{key}", "variant"))
@@ -152,6 +145,17 @@ def _inspection(message: Column, value: Column) -> Column:
     return F.struct(*[expr.alias(name) for name, expr in out.items()])
 
 
+def _strict_json(text: Column) -> Column:
+    """The parsed text, or NULL if it is not one JSON value from end to end.
+
+    The parser stops after the first value. Within an array and within an object, whatever
+    follows the value breaks at least one of the two.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+
+
 def inspect_messages(records: DataFrame) -> DataFrame:
     """Add, per message key, whether it is present, JSON null, a string or a number, and its value.
 
@@ -160,9 +164,7 @@ def inspect_messages(records: DataFrame) -> DataFrame:
     check that needs no image decoding. The parsed message itself is not
     kept: only small typed columns leave this step.
     """
-    bound = F.transform(
-        F.array(F.try_parse_json("value")), lambda message: _inspection(message, F.col("value"))
-    )
+    bound = F.transform(F.array(_strict_json(F.col("value"))), _inspection)
     # a generator is an optimisation barrier: the fields are computed once
     # here and never re-inlined into later filters or projections
     return records.select(*records.columns, F.inline(bound))
@@ -186,29 +188,22 @@ def image_size(payloads: pd.Series) -> pd.DataFrame:
     )
 
 
-@F.pandas_udf(PIXELS)
-def decode_pixels(payloads: pd.Series) -> pd.DataFrame:
-    """RGB pixels (row-major, 3 bytes per pixel) of each decodable payload."""
-    rows = {"width": [], "height": [], "channels": [], "data": []}
-    for data in payloads:
-        decoded = None
-        if data is not None:
+def _decoded(batches: Iterator[pd.DataFrame], piece_bytes: int = 16_000_000) -> Iterator[pd.DataFrame]:
+    """RGB pixels (row-major, 3 bytes per pixel) of each decodable ``payload``, a few images at a time."""
+    for batch in batches:
+        rows, waiting = [], 0
+        for *position, payload in batch.itertuples(index=False):
             try:
-                decoded = decode_rgb(bytes(data))
+                width, height, data = decode_rgb(bytes(payload))
             except ImageDecodeError:
-                pass
-        rows["width"].append(decoded[0] if decoded else None)
-        rows["height"].append(decoded[1] if decoded else None)
-        rows["channels"].append(3 if decoded else None)
-        rows["data"].append(decoded[2] if decoded else None)
-    return pd.DataFrame(
-        {
-            "width": pd.array(rows["width"], dtype="Int32"),
-            "height": pd.array(rows["height"], dtype="Int32"),
-            "channels": pd.array(rows["channels"], dtype="Int32"),
-            "data": rows["data"],
-        }
-    )
+                continue
+            rows.append((*position, width, height, 3, data))
+            waiting += len(data)
+            if waiting > piece_bytes:
+                yield pd.DataFrame(rows, columns=[*POSITION, "width", "height", "channels", "data"])
+                rows, waiting = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=[*POSITION, "width", "height", "channels", "data"])
 
 
 def image_bytes() -> Column:
@@ -269,16 +264,6 @@ def quarantine_bad_messages(messages: DataFrame) -> DataFrame:
     return rejected_frames(classify_messages(distinct_records(messages)))
 
 
-def split_frames(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` from one classification of the distinct records.
-
-    Persist ``messages`` upstream (or pass a checkpointed frame) when both
-    sides are consumed, so the images are decoded once.
-    """
-    classified = classify_messages(distinct_records(messages))
-    return accepted_frames(classified), rejected_frames(classified)
-
-
 def apply_frame_defaults(messages: DataFrame) -> DataFrame:
     """Message fields of every JSON-object record, defaults for absent keys only.
 
@@ -320,9 +305,10 @@ def decode_frames(messages: DataFrame) -> DataFrame:
     inspected = inspect_messages(distinct_records(messages)).filter(
         F.col("_is_object") & _is_string("image_b64")
     )
-    pixels = inspected.select(*POSITION, decode_pixels(image_bytes()).alias("_px"))
-    return pixels.filter(F.col("_px.data").isNotNull()).select(
-        *POSITION, "_px.width", "_px.height", "_px.channels", "_px.data"
+    payloads = inspected.select(*POSITION, image_bytes().alias("payload")).filter("payload IS NOT NULL")
+    return payloads.mapInPandas(
+        _decoded,
+        "topic string, record_partition int, record_offset long, width int, height int, channels int, data binary",
     )
 
 

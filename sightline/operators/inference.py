@@ -18,10 +18,12 @@ Decoded pixels stay inside the task: only boxes and timings leave it, so no
 
 from __future__ import annotations
 
+import hashlib
 import time
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,11 +38,11 @@ DETECTION_COLUMNS = (
 _MODELS: dict = {}
 
 
-def _model_for(factory):
-    key = id(factory), getattr(factory, "name", None)
-    if key not in _MODELS:
-        _MODELS[key] = factory()
-    return _MODELS[key]
+def _model_for(factory, digest: str):
+    """This worker's model of the factory whose pickled form has ``digest``."""
+    if digest not in _MODELS:
+        _MODELS[digest] = factory()
+    return _MODELS[digest]
 
 
 def _run(model, payload):
@@ -76,8 +78,10 @@ def detect_objects(frames: DataFrame, factory, key_columns: list[str], image_col
     key_schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in slim.schema.fields if f.name in key_columns)
     name = getattr(factory, "name", type(factory).__name__)
 
+    digest = hashlib.sha256(cloudpickle.dumps(factory)).hexdigest()
+
     def run_batches(batches):
-        model = _model_for(factory)
+        model = _model_for(factory, digest)
         for batch in batches:
             results = [_run(model, p) for p in batch["_payload"]]
             out = batch[key_columns].copy()

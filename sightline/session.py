@@ -17,6 +17,8 @@ from pyspark.sql import SparkSession
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # rows that go to Python hold images or whole texts
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import collections
 import datetime as dt
 import math
@@ -204,3 +205,51 @@ def test_late_share_by_stream(spark):
         row = got[stream]
         assert (row.frames, row.late_frames) == (len(lags), late)
         assert math.isclose(row.late_share, late / len(lags)) and math.isclose(row.max_lag_seconds, max(lags))
+
+
+def test_text_after_a_json_value_is_not_json(spark):
+    from sightline.operators.frames import inspect_messages
+
+    # made-up texts: only the first three are one JSON value from end to end
+    texts = ['{"a":1}', ' {"a":1}\n', "[1]", '{"a":1}{"b":2}', '{"a":1} x}', "5 abc", '1,"v":2', "1],[2", "", '{"a":1}}', "{'a':1}"]
+    rows = spark.createDataFrame([("t", 0, i, x) for i, x in enumerate(texts)], "topic string, record_partition int, record_offset long, value string")
+    found = {r["record_offset"]: r["_reason"] for r in inspect_messages(rows).collect()}
+    assert [found[i] for i in range(3)] == ["no_image", "no_image", "not_object"]
+    assert {found[i] for i in range(3, len(texts))} == {"not_json"}
+
+
+def test_malformed_palettes_are_decode_errors():
+    import struct
+    import zlib
+
+    from sightline.functions import imagecodec as codec
+
+    def png(palette, index):
+        header = codec._chunk(b"IHDR", struct.pack(">IIBBBBB", 1, 1, 8, 3, 0, 0, 0))
+        pixels = codec._chunk(b"IDAT", zlib.compress(bytes([0, index])))
+        return codec.PNG_SIGNATURE + header + codec._chunk(b"PLTE", palette) + pixels + codec._chunk(b"IEND", b"")
+
+    assert codec.probe_size(png(b"abc", 0)) == (1, 1)
+    for broken in (png(b"abcd", 0), png(b"abc", 1)):
+        for read in (codec.probe_size, codec.decode_rgb):
+            with pytest.raises(codec.ImageDecodeError):
+                read(broken)
+
+
+def test_a_missing_jpeg_decoder_is_not_a_bad_image(monkeypatch):
+    from sightline.functions import imagecodec as codec
+
+    monkeypatch.setattr(codec, "_PIL_IMAGE", None)
+    with pytest.raises(codec.MissingDecoderError, match="Pillow"):
+        codec.probe_size(codec.JPEG_SIGNATURE + b"made-up rest")
+
+
+def test_each_detector_gives_its_own_boxes(spark):
+    from sightline.functions.imagecodec import encode_png
+    from sightline.operators.inference import detect_objects
+
+    image = base64.b64encode(encode_png(1, 1, b"abc")).decode()
+    frames = spark.createDataFrame([(1, image)], "id int, image_b64 string")
+    for score in (0.1, 0.2, 0.3, 0.4):  # made-up detectors that share a type and differ in their score
+        found = detect_objects(frames, lambda score=score: lambda images: [[(0, 0, 1, 1, score, 0)]], ["id"])
+        assert found.first()["boxes"][0]["confidence"] == score
