@@ -167,6 +167,11 @@ def hourly_summary(spark: SparkSession, root: str) -> DataFrame:
     return ops.hourly_summary(_facts(spark, root), _classes(spark, root))
 
 
+def order_report(spark: SparkSession, root: str) -> DataFrame:
+    """The hourly summary in reading order: hour by hour, the most frequent class first."""
+    return ops.order_report(hourly_summary(spark, root))
+
+
 def hourly_summary_by_source(spark: SparkSession, root: str) -> DataFrame:
     """Hourly detections and exact mean confidence per source and class."""
     return ops.hourly_summary_by_source(_facts(spark, root), _classes(spark, root))

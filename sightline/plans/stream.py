@@ -21,6 +21,7 @@ from sightline.streaming.detection import (
     WarehouseLayout,
     backfill,
     hourly_class_counts,
+    read_facts,
     read_optional,
     start_detection_stream,
 )
@@ -84,11 +85,7 @@ def run_detection_stream(
 
 def stream_facts(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """The fact table written by the stream, with record positions."""
-    return read_optional(
-        spark, layout.facts, "topic string, record_partition int, record_offset long, det_idx int, "
-        "detection_id long, frame_id string, detected_at timestamp, class_id int, source_id int, "
-        "confidence double, bbox_x double, bbox_y double, bbox_w double, bbox_h double",
-    ).select(*STREAM_FACT_COLUMNS)
+    return read_facts(spark, layout)
 
 
 def detection_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Each micro-batch of log records goes through one ``foreachBatch`` call:
 
-1. copies of a record position are dropped (within the batch here, and
-   across batches by ``dropDuplicatesWithinWatermark`` upstream);
+1. copies of a record position are dropped, and so are positions that another
+   batch has handled, however late a record arrives;
 2. messages are validated (``operators.frames``); rejects are written with
    their reason;
 3. the detector runs on the accepted frames; frames without a run or with a
@@ -13,10 +13,10 @@ Each micro-batch of log records goes through one ``foreachBatch`` call:
 5. frame statistics, hourly partial aggregates, facts and, last, one
    metrics row are written.
 
-Every table is partitioned by ``ingest_id`` (the checkpoint's name) and
-``batch_id`` and written with dynamic partition overwrite. When Spark
-replays a batch after a failure (same id, same offsets) it overwrites its own
-earlier output instead of adding copies. The metrics row, written last,
+Every table has one folder per ``ingest_id`` (the checkpoint's name) and
+``batch_id``, overwritten as a whole. When Spark replays a batch after a failure
+(same id, same offsets) it replaces all of its own earlier output, also where the
+new output has no rows, instead of adding copies. The metrics row, written last,
 records the batch's range of detection ids; a replay reuses the range, so
 ids stay unique and rows keep their id across restarts.
 
@@ -27,9 +27,10 @@ batch and reads a handful of scalars (emptiness, row count, id start).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.functions.rounding import mean_half_up_from_parts, mean_parts
@@ -39,10 +40,42 @@ from sightline.operators.inference import detect_objects
 from sightline.operators.keys import assign_ids
 from sightline.operators.warehouse import check_unique_names
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
-from sightline.session import configure
+from sightline.session import checkpoint_root, configure
 from sightline.sources.tables import bounded_broadcast, table_path
 
-BATCH_PARTITIONS = ["ingest_id", "batch_id"]
+ROWS_PER_FILE = 1_000_000
+TEXTS_PER_FILE = 20_000
+FACTS_SCHEMA = (
+    "topic string, record_partition int, record_offset long, det_idx int, detection_id long, frame_id string, "
+    "detected_at timestamp, class_id int, source_id int, confidence double, "
+    "bbox_x double, bbox_y double, bbox_w double, bbox_h double"
+)
+_HANDLED = "topic string, record_partition int, record_offset long, ingest_id string, batch_id long"
+
+
+def offset_ranges(records: DataFrame, max_ranges: int = 1_000) -> Column:
+    """A filter on the offset range that ``records`` span in each log partition.
+
+    It reaches the Parquet scan, so files and row groups outside the batch are
+    skipped. Beyond ``max_ranges`` log partitions one range of offsets covers them all.
+    """
+    ranges = (
+        records.groupBy("topic", "record_partition")
+        .agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi"))
+        .limit(max_ranges + 1)
+        .collect()
+    )
+    if len(ranges) > max_ranges:
+        low, high = records.agg(F.min("record_offset"), F.max("record_offset")).first()
+        return F.col("record_offset").between(low, high)
+    found = F.lit(False)
+    for r in ranges:
+        found |= (
+            (F.col("topic") == r["topic"])
+            & (F.col("record_partition") == r["record_partition"])
+            & F.col("record_offset").between(r["lo"], r["hi"])
+        )
+    return found
 
 
 @dataclass(frozen=True)
@@ -84,41 +117,15 @@ class RecordedDetector:
     the one that finished last (then the larger ``run_id``) is used.
     """
 
-    def __init__(self, runs: DataFrame, max_broadcast_rows: int = 1_000_000, max_ranges: int = 1_000):
+    def __init__(self, runs: DataFrame, max_broadcast_rows: int = 1_000_000):
         self.runs = runs
         self.max_broadcast_rows = max_broadcast_rows
-        self.max_ranges = max_ranges
-
-    def _offset_ranges(self, accepted: DataFrame):
-        """A filter on the batch's offset range in each log partition, when there are few.
-
-        It is pushed into the Parquet scan, so row groups of runs outside the
-        batch are skipped when the runs table is clustered by record position.
-        """
-        ranges = (
-            accepted.groupBy("topic", "record_partition")
-            .agg(F.min("record_offset").alias("lo"), F.max("record_offset").alias("hi"))
-            .limit(self.max_ranges + 1)
-            .collect()
-        )
-        if not ranges or len(ranges) > self.max_ranges:
-            return None
-        condition = None
-        for r in ranges:
-            one = (
-                (F.col("topic") == r["topic"])
-                & (F.col("record_partition") == r["record_partition"])
-                & F.col("record_offset").between(r["lo"], r["hi"])
-            )
-            condition = one if condition is None else condition | one
-        return condition
 
     def detect(self, accepted: DataFrame) -> DataFrame:
         wanted = bounded_broadcast(accepted.select(*POSITION), self.max_broadcast_rows)
-        condition = self._offset_ranges(accepted)
-        runs = self.runs if condition is None else self.runs.filter(condition)
         chosen = (
-            runs.join(wanted, POSITION, "left_semi")
+            self.runs.filter(offset_ranges(accepted))
+            .join(wanted, POSITION, "left_semi")
             .groupBy(*POSITION)
             .agg(
                 F.max_by(
@@ -165,29 +172,23 @@ class DetectionJob:
 
     # ---- helpers -------------------------------------------------------------
 
-    def _overwrite_batch(self, df: DataFrame, path: str, batch_id: int, extra_partitions=()) -> None:
-        """Replace this batch's partitions of a table with ``df``.
+    def _overwrite_batch(
+        self, df: DataFrame, path: str, batch_id: int, rows: int, by: tuple = (), per_file: int = ROWS_PER_FILE
+    ) -> None:
+        """Replace this batch's folder of a table with the ``rows`` rows of ``df``.
 
-        Rows are gathered into one file per written partition (a shuffle, so
-        the work before it keeps its parallelism); a micro-batch is bounded,
-        and fewer, larger files keep the table cheap to list and read.
+        Few, larger files keep the table cheap to list and read; their number grows
+        with the rows, so no task writes an unbounded share.
         """
-        gathered = df.repartition(*extra_partitions) if extra_partitions else df.repartition(1)
-        tagged = gathered.withColumn("ingest_id", F.lit(self.ingest_id)).withColumn(
-            "batch_id", F.lit(int(batch_id)).cast("long")
-        )
-        (
-            tagged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*extra_partitions, *BATCH_PARTITIONS)
-            .parquet(path)
-        )
+        folder = f"{path}/ingest_id={quote(self.ingest_id, safe='')}/batch_id={int(batch_id)}"
+        writer = df.repartition(rows // per_file + 1).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        (writer.partitionBy(*by) if by else writer).parquet(folder)
 
-    def _id_start(self, spark: SparkSession, batch_id: int) -> int:
+    def _id_start(self, spark: SparkSession, batch_id: int, rows: int) -> int:
         """Ids of this batch start after the returned value.
 
-        A batch that already recorded its range (a replay) reuses it;
-        otherwise the range follows the largest id any batch handed out.
+        A batch that already recorded a range of at least ``rows`` ids (a replay)
+        reuses it; otherwise the range follows the largest id any batch handed out.
         Within one run of the job, batches come in order and are not replayed
         (Spark replays only after a restart, with a new job), so after its
         first batch the job carries the next start forward instead of reading
@@ -201,13 +202,24 @@ class DetectionJob:
         except AnalysisException:
             return self.first_id
         this_batch = (F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id))
-        own, last = metrics.agg(
+        first, last, highest = metrics.agg(
             F.min(F.when(this_batch, F.col("first_detection_id"))),
-            F.max(F.when(~this_batch, F.col("last_detection_id"))),
+            F.max(F.when(this_batch, F.col("last_detection_id"))),
+            F.max("last_detection_id"),
         ).first()
-        if own is not None:
-            return int(own) - 1
-        return max(self.first_id, int(last)) if last is not None else self.first_id
+        if first is not None and last - first + 1 >= rows:
+            return int(first) - 1
+        return max(self.first_id, int(highest)) if highest is not None else self.first_id
+
+    def _unhandled(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """``records`` without the positions that another batch has stored or rejected."""
+        spark = records.sparkSession
+        own = (F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id))
+        earlier = handled_records(spark, self.layout).filter(~own & offset_ranges(records))
+        checkpoint_root(spark)
+        # positions only, written once: this batch's own writes cannot change them
+        again = earlier.join(records.select(*POSITION), POSITION, "left_semi").select(*POSITION).checkpoint()
+        return records if again.isEmpty() else records.join(bounded_broadcast(again), POSITION, "left_anti")
 
     def _dimensions(self):
         """Size-checked (and so broadcastable) dimensions, decided once per job.
@@ -227,8 +239,8 @@ class DetectionJob:
     def _frame_facts(self, kept: DataFrame) -> DataFrame:
         labels, class_keys, source_keys = self._dimensions()
         boxes = kept.select(
-            *POSITION, "frame_id", "detected_at", "stream", F.inline("kept")
-        ).withColumnRenamed("cand_idx", "det_idx")
+            *POSITION, "frame_id", "detected_at", "stream", F.inline_outer("kept")
+        ).filter("cand_idx IS NOT NULL").withColumnRenamed("cand_idx", "det_idx")
         labelled = boxes.join(labels, "class_idx", "left")
         keyed = labelled.join(class_keys, "class_name", "left")
         return keyed.join(source_keys, "stream", "left").select(
@@ -244,86 +256,73 @@ class DetectionJob:
 
     # ---- the batch -----------------------------------------------------------
 
-    def process_batch(self, batch: DataFrame, batch_id: int, distinct: bool = False) -> None:
-        """Validate, detect, filter and load one micro-batch of log records.
-
-        ``distinct`` says the batch already holds one row per record position,
-        as the stream's deduplication guarantees; otherwise copies are dropped
-        here first.
-        """
+    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Validate, detect, filter and load one micro-batch of log records."""
         spark = batch.sparkSession
         configure(spark)
-        # several actions read the micro-batch: keep it instead of re-reading
-        # the source and re-running the streaming deduplication for each
+        # several actions read the micro-batch: keep it instead of re-reading the source
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
             self._dimensions()
-            records = batch if distinct else frames.distinct_records(batch)
+            records = self._unhandled(frames.distinct_records(batch), batch_id)
+            rejected = F.col("reason").isNotNull()
             classified = (
                 frames.classify_messages(records)
-                .select(*POSITION, "record_ts", "value", "reason", *frames.frame_fields())
+                .select(*POSITION, F.when(rejected, F.col("value")).alias("value"), "reason", *frames.frame_fields())
                 .persist()
             )
             try:
-                self._load(spark, classified, batch_id)
+                self._load(spark, records, classified, batch_id)
             finally:
                 classified.unpersist()
         finally:
             batch.unpersist()
 
-    def _load(self, spark: SparkSession, classified: DataFrame, batch_id: int) -> None:
-        accepted = classified.filter(F.col("reason").isNull()).drop("reason")
-        detected = self.detector.detect(accepted).persist()
+    def _load(self, spark: SparkSession, records: DataFrame, classified: DataFrame, batch_id: int) -> None:
+        detected = self.detector.detect(classified.filter(F.col("reason").isNull()).drop("reason", "value"))
+        failure = F.when(~F.col("has_run"), F.lit("no_run")).when(F.col("error").isNotNull(), F.lit("detector_error"))
+        boxes = det.suppressed(det.confident(det.indexed_boxes(F.col("boxes")), self.threshold), self.iou)
+        frame_columns = ["frame_id", "detected_at", "stream", "latency_ms", "model_name"]
+        # the model runs once and boxes are suppressed once; no image or text is kept
+        outcome = (
+            detected.select(*POSITION, *frame_columns, failure.alias("reason"), "boxes")
+            .select(*POSITION, *frame_columns, "reason", F.when(F.col("reason").isNull(), boxes).alias("kept"))
+            .persist()
+        )
         try:
-            rejects = classified.filter(F.col("reason").isNotNull()).select(*POSITION, "reason", "value").unionByName(
-                detected.filter(~F.col("has_run") | F.col("error").isNotNull()).select(
-                    *POSITION,
-                    F.when(~F.col("has_run"), F.lit("no_run")).otherwise(F.lit("detector_error")).alias("reason"),
-                    "value",
-                )
+            kept = outcome.filter(F.col("reason").isNull())
+            failed = outcome.filter(F.col("reason").isNotNull()).select(*POSITION, "reason")
+            rejects = (
+                classified.filter(F.col("reason").isNotNull())
+                .select(*POSITION, "reason", "value")
+                .unionByName(records.select(*POSITION, "value").join(failed, POSITION))
             )
-            self._overwrite_batch(rejects, self.layout.rejects, batch_id)
+            self._overwrite_batch(rejects, self.layout.rejects, batch_id, rejects.count(), per_file=TEXTS_PER_FILE)
 
-            kept = (
-                detected.filter(F.col("has_run") & F.col("error").isNull())
-                .withColumn(
-                    "kept",
-                    det.suppressed(det.confident(det.indexed_boxes(F.col("boxes")), self.threshold), self.iou),
-                )
-                .select(*POSITION, "frame_id", "detected_at", "stream", "latency_ms", "model_name", "kept")
-            )
             stats = kept.select(
                 *POSITION,
                 F.coalesce(F.size("kept"), F.lit(0)).cast("int").alias("detections"),
                 "latency_ms",
                 "model_name",
             )
-            self._overwrite_batch(stats, self.layout.frame_stats, batch_id)
-
-            facts = self._frame_facts(kept)
-            start = self._id_start(spark, batch_id)
-            order = [F.col("detected_at"), *[F.col(c) for c in POSITION], F.col("det_idx")]
-            keyed = assign_ids(facts, order, start, "detection_id")
-
-            parts = (
-                keyed.filter(F.col("class_id").isNotNull())
-                .groupBy(F.date_trunc("hour", "detected_at").alias("hour_bucket"), "class_name")
-                .agg(F.count(F.lit(1)).alias("rows"), *mean_parts("confidence"))
-            )
-            self._overwrite_batch(parts, self.layout.hourly_parts, batch_id)
-
-            stored = keyed.select(*STREAM_FACT_COLUMNS).withColumn("event_date", F.to_date("detected_at"))
-            self._overwrite_batch(stored, self.layout.facts, batch_id, extra_partitions=("event_date",))
-
             summary = stats.agg(
                 F.count(F.lit(1)).alias("frames"),
                 F.coalesce(F.sum("detections"), F.lit(0)).cast("long").alias("rows_written"),
                 F.avg("latency_ms").alias("_latency"),
                 F.max("model_name").alias("model"),
             ).first()
-            rows = summary["rows_written"] if summary["frames"] > 0 else 0
+            rows = summary["rows_written"]
+            self._overwrite_batch(stats, self.layout.frame_stats, batch_id, summary["frames"])
+
+            facts = self._frame_facts(kept)
+            start = self._id_start(spark, batch_id, rows)
+            order = [F.col("detected_at"), *[F.col(c) for c in POSITION], F.col("det_idx")]
+            keyed = assign_ids(facts, order, start, "detection_id")
+            self._overwrite_batch(self._hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1)
+            self._store_facts(keyed, batch_id, rows)
+
             self._carried = (int(batch_id), start + rows)
             if summary["frames"] > 0:
                 metrics = spark.createDataFrame(
@@ -344,9 +343,46 @@ class DetectionJob:
                     "avg_latency_ms double, model string, confidence_threshold double, "
                     "first_detection_id long, last_detection_id long",
                 )
-                self._overwrite_batch(metrics, self.layout.metrics, batch_id)
+                self._overwrite_batch(metrics, self.layout.metrics, batch_id, 1)
         finally:
-            detected.unpersist()
+            outcome.unpersist()
+
+    def _hourly_parts(self, facts: DataFrame) -> DataFrame:
+        """Mergeable counts and sums per hour and class: few rows, however many facts."""
+        return (
+            facts.filter(F.col("class_id").isNotNull())
+            .groupBy(F.date_trunc("hour", "detected_at").alias("hour_bucket"), "class_name")
+            .agg(F.count(F.lit(1)).alias("rows"), *mean_parts("confidence"))
+        )
+
+    def _store_facts(self, facts: DataFrame, batch_id: int, rows: int) -> None:
+        stored = facts.select(*STREAM_FACT_COLUMNS).withColumn("event_date", F.to_date("detected_at"))
+        self._overwrite_batch(stored, self.layout.facts, batch_id, rows, by=("event_date",))
+
+    def forget(self, positions: DataFrame, batch_id: int) -> None:
+        """Take the records at ``positions`` out of a stored batch; its other rows keep their ids."""
+        spark = positions.sparkSession
+        own = (F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id))
+
+        def rest(path: str) -> DataFrame | None:
+            try:
+                table = spark.read.parquet(path)
+            except AnalysisException:
+                return None
+            # written elsewhere first: the batch's folder is about to be replaced
+            return table.filter(own).drop("ingest_id", "batch_id").join(positions, POSITION, "left_anti").checkpoint()
+
+        checkpoint_root(spark)
+        facts = rest(self.layout.facts)
+        if facts is not None:
+            names = self.classes.groupBy("class_id").agg(F.min("class_name").alias("class_name"))
+            parts = self._hourly_parts(facts.join(bounded_broadcast(names), "class_id", "left"))
+            self._overwrite_batch(parts, self.layout.hourly_parts, batch_id, 1)
+            self._store_facts(facts, batch_id, facts.count())
+        for path, per_file in ((self.layout.rejects, TEXTS_PER_FILE), (self.layout.frame_stats, ROWS_PER_FILE)):
+            table = rest(path)
+            if table is not None:
+                self._overwrite_batch(table, path, batch_id, table.count(), per_file=per_file)
 
 
 def start_detection_stream(
@@ -354,7 +390,6 @@ def start_detection_stream(
     job: DetectionJob,
     checkpoint: str,
     trigger: dict | None = None,
-    dedupe_delay: str = "1 hour",
 ):
     """Start the stream; returns the ``StreamingQuery``.
 
@@ -364,9 +399,8 @@ def start_detection_stream(
     stopped. ``trigger`` defaults to micro-batches every 10 seconds; pass
     ``{"availableNow": True}`` to drain the backlog and stop.
     """
-    deduped = records.withWatermark("record_ts", dedupe_delay).dropDuplicatesWithinWatermark(POSITION)
     writer = (
-        deduped.writeStream.foreachBatch(lambda batch, batch_id: job.process_batch(batch, batch_id, distinct=True))
+        records.writeStream.foreachBatch(job.process_batch)
         .option("checkpointLocation", checkpoint)
         .queryName(f"detections-{job.ingest_id}")
     )
@@ -375,8 +409,8 @@ def start_detection_stream(
 
 
 def read_facts(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
-    """The fact table written by the detection job."""
-    return spark.read.parquet(layout.facts)
+    """The fact table written by the detection job; empty when no batch stored a fact yet."""
+    return read_optional(spark, layout.facts, FACTS_SCHEMA).select(*STREAM_FACT_COLUMNS)
 
 
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -387,6 +421,13 @@ def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+def handled_records(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
+    """Position, ingest and batch of every record stored or rejected so far."""
+    columns = [*POSITION, "ingest_id", "batch_id"]
+    stored, rejected = (read_optional(spark, path, _HANDLED) for path in (layout.frame_stats, layout.rejects))
+    return stored.select(*columns).unionByName(rejected.select(*columns))
+
+
 def hourly_class_counts(spark: SparkSession, layout: WarehouseLayout) -> DataFrame:
     """Hourly detections and exact mean confidence per class, from the per-batch parts.
 
@@ -425,14 +466,12 @@ def backfill(
 ) -> DataFrame:
     """Reprocess the log records with ``start <= record_ts < end``; returns their facts.
 
-    ``job_for_ingest(ingest_id)`` builds the :class:`DetectionJob` of an
-    ingest on ``layout``. Every earlier micro-batch that handled one of the
-    records (found through the frame-stats and reject tables, which hold one
-    row per record handled) is run again as a static batch under its own
-    ingest and batch id: its partitions are overwritten in place and its id
-    range is reused, so facts of the range are replaced and no other fact
-    changes or moves. Records never handled before form one new batch of
-    ``backfill_ingest``. A second run finds them there, so it changes nothing.
+    ``job_for_ingest(ingest_id)`` builds the :class:`DetectionJob` of an ingest on
+    ``layout``. Earlier batches that handled one of the records (found through the
+    frame-stats and reject tables, which hold one row per record handled) lose those
+    records only; their other rows stay as they are, ids included. The records of the
+    range then form one batch of ``backfill_ingest``, with ids no batch has used. A second
+    run over the range replaces that batch. If a run stops half-way, run it again.
     """
     from sightline.functions.timefns import to_micros, ts_lit
 
@@ -442,30 +481,28 @@ def backfill(
             (F.col("record_ts") >= ts_lit(to_micros(start))) & (F.col("record_ts") < ts_lit(to_micros(end)))
         )
     )
-    positions = in_range.select(*POSITION)
-    handled = read_optional(
-        spark, layout.frame_stats, "topic string, record_partition int, record_offset long, ingest_id string, batch_id long"
-    ).select(*POSITION, "ingest_id", "batch_id").unionByName(
-        read_optional(
-            spark, layout.rejects, "topic string, record_partition int, record_offset long, ingest_id string, batch_id long"
-        ).select(*POSITION, "ingest_id", "batch_id")
+    checkpoint_root(spark)
+    positions = in_range.select(*POSITION).checkpoint()
+    if positions.isEmpty():
+        return read_facts(spark, layout).limit(0)
+    inside = positions.withColumn("inside", F.lit(True))
+    touched = (
+        handled_records(spark, layout)
+        .join(inside, POSITION, "left")
+        .groupBy("ingest_id", "batch_id")
+        .agg(F.count("inside").alias("inside"), F.count(F.lit(1)).alias("records"))
+        .filter("inside > 0")
+        .orderBy("ingest_id", "batch_id")
+        .collect()  # one row per earlier batch that the range reaches
     )
-    touched = handled.join(positions, POSITION, "left_semi").select("ingest_id", "batch_id").distinct()
-    # one row per earlier micro-batch that the range reaches
-    for row in touched.orderBy("ingest_id", "batch_id").collect():
-        members = handled.filter(
-            (F.col("ingest_id") == row["ingest_id"]) & (F.col("batch_id") == row["batch_id"])
-        ).select(*POSITION)
-        batch = records.join(members, POSITION, "left_semi")
-        job_for_ingest(row["ingest_id"]).process_batch(batch, row["batch_id"])
-    fresh = in_range.join(handled.select(*POSITION), POSITION, "left_anti")
-    if not fresh.isEmpty():
-        used = read_optional(spark, layout.metrics, "ingest_id string, batch_id long").filter(
-            F.col("ingest_id") == backfill_ingest
-        ).agg(F.max("batch_id")).first()[0]
-        job_for_ingest(backfill_ingest).process_batch(fresh, 0 if used is None else used + 1)
-    facts = spark.read.parquet(layout.facts)
-    return facts.join(positions, POSITION, "left_semi").select(*STREAM_FACT_COLUMNS)
+    own = [r["batch_id"] for r in touched if r["ingest_id"] == backfill_ingest and r["inside"] == r["records"]]
+    used = handled_records(spark, layout).filter(F.col("ingest_id") == backfill_ingest).agg(F.max("batch_id")).first()[0]
+    batch_id = own[0] if own else 0 if used is None else used + 1
+    for row in touched:
+        if (row["ingest_id"], row["batch_id"]) != (backfill_ingest, batch_id):
+            job_for_ingest(row["ingest_id"]).forget(positions, row["batch_id"])
+    job_for_ingest(backfill_ingest).process_batch(in_range, batch_id)
+    return read_facts(spark, layout).join(positions, POSITION, "left_semi")
 
 
 def stream_lag(spark: SparkSession, layout: WarehouseLayout, records: DataFrame) -> DataFrame:

@@ -112,10 +112,10 @@ def test_crash_between_facts_and_metrics_then_restart(spark):
         if crash_on_batch is not None:
             write = job._overwrite_batch
 
-            def crashing(df, path, batch_id, extra_partitions=()):
+            def crashing(df, path, batch_id, *args, **options):
                 if path == layout.metrics and batch_id == crash_on_batch:
                     raise RuntimeError("stopped between facts and metrics")
-                write(df, path, batch_id, extra_partitions)
+                write(df, path, batch_id, *args, **options)
 
             job._overwrite_batch = crashing
         records = read_frame_stream(spark, f"{log_root}/frame_messages.parquet", max_per_trigger=1)
@@ -131,13 +131,13 @@ def test_crash_between_facts_and_metrics_then_restart(spark):
     assert run(crashed, checkpoint, crash_on_batch=1) is False
     assert run(crashed, checkpoint) is True
 
-    clean = WarehouseLayout(new_work_dir(spark, "clean-warehouse"))
-    assert run(clean, new_work_dir(spark, "clean-checkpoint")) is True
-
-    got, want = stream.stream_facts(spark, crashed), stream.stream_facts(spark, clean)
+    # the files are not in time order: no record may be lost for being late
+    got, want = stream.stream_facts(spark, crashed), batch_facts(spark, root)
     assert got.count() == got.select("detection_id").distinct().count()
     assert got.select(*VALUE_COLUMNS).exceptAll(want.select(*VALUE_COLUMNS)).count() == 0
     assert want.select(*VALUE_COLUMNS).exceptAll(got.select(*VALUE_COLUMNS)).count() == 0
+    handled = spark.read.parquet(crashed.frame_stats).count() + spark.read.parquet(crashed.rejects).count()
+    assert handled == log.select(*POSITION).distinct().count()
     metrics = spark.read.parquet(crashed.metrics)
     assert metrics.count() == metrics.select("batch_id").distinct().count() == 3
 
@@ -200,3 +200,43 @@ def test_frames_without_a_run_or_with_a_failed_run_are_rejected(spark):
     assert reasons[first] == "no_run" and reasons[second] == "detector_error"
     facts = spark.read.parquet(layout.facts).select(*POSITION).distinct().collect()
     assert first not in {tuple(r) for r in facts} and second not in {tuple(r) for r in facts}
+
+
+def fixed_boxes(n):
+    """Factory of a made-up detector for tests: ``n`` boxes in every frame."""
+
+    def factory():
+        boxes = [(40 * i, 0, 40 * i + 20, 20, 0.9, 0) for i in range(n)]
+        return lambda images: [boxes for _ in images]
+
+    return factory
+
+
+def test_backfill_with_another_detector_replaces_only_its_records(spark):
+    from sightline.streaming.detection import ModelDetector, backfill
+
+    root = data_root("sf0.001")
+    layout = WarehouseLayout(new_work_dir(spark, "backfill-test"))
+    log = read_table(spark, root, "frame_messages")
+
+    def job(n):
+        return lambda ingest: stream.detection_job(spark, root, layout, ingest, ModelDetector(fixed_boxes(n)))
+
+    middle = log.agg(F.percentile(F.unix_micros("record_ts"), 0.5)).first()[0]
+    low, high = (int(middle) + d for d in (-6 * 3600 * 10**6, 6 * 3600 * 10**6))
+    odd = F.col("record_offset") % 2 == 1
+    job(1)("live").process_batch(log.filter(odd), 0)
+    job(1)("live").process_batch(log.filter(~odd), 1)
+    inside = F.unix_micros("record_ts").between(low, high - 1)
+    positions = log.filter(inside).select(*POSITION).distinct()
+    others = sorted(stream.stream_facts(spark, layout).join(positions, POSITION, "left_anti").collect())
+    frames_inside = stream.stream_facts(spark, layout).join(positions, POSITION, "left_semi").count()
+    assert others and frames_inside
+    for n in (3, 0, 2, 2):
+        found = backfill(spark, job(n), log, layout, low, high)
+        facts = stream.stream_facts(spark, layout)
+        assert found.count() == n * frames_inside
+        assert facts.count() == facts.select("detection_id").distinct().count() == len(others) + n * frames_inside
+        assert sorted(facts.join(positions, POSITION, "left_anti").collect()) == others
+        counted = hourly_class_counts(spark, layout).agg(F.sum("total_count")).first()[0] or 0
+        assert counted == facts.filter("class_id IS NOT NULL").count()
