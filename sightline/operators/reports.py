@@ -8,7 +8,9 @@ is combined before the shuffle instead of landing whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightline.functions.rounding import exact_mean_half_up
@@ -218,3 +220,75 @@ def order_report(report: DataFrame) -> DataFrame:
     count = "total_count" if "total_count" in report.columns else "total"
     keys = [F.asc("hour_bucket")] if "hour_bucket" in report.columns else []
     return report.orderBy(*keys, F.desc(count), F.asc("class_name"))
+
+
+def detection_heatmap(facts: DataFrame, classes: DataFrame, cell: int = 64, frame: int = 640) -> DataFrame:
+    """Per source and class, how many box centres lie in each square cell of the picture.
+
+    ``cell`` is the side of a cell in pixels; ``cell_x`` and ``cell_y`` count from 0 at the
+    top left. Centres that are missing or outside the picture are left out. ``share`` is the
+    cell's part of the source's and class's detections.
+    """
+    boxes = facts.select("source_id", "class_id", "bbox_x", "bbox_y", "bbox_w", "bbox_h")
+    centres = join_classes(boxes, classes).withColumns(
+        {"cx": F.col("bbox_x") + F.col("bbox_w") / 2, "cy": F.col("bbox_y") + F.col("bbox_h") / 2}
+    )
+    inside = (F.col("cx") >= 0) & (F.col("cx") < frame) & (F.col("cy") >= 0) & (F.col("cy") < frame)
+    counted = (
+        centres.where(inside)
+        .groupBy(
+            "source_id",
+            "class_name",
+            F.floor(F.col("cx") / cell).cast("int").alias("cell_x"),
+            F.floor(F.col("cy") / cell).cast("int").alias("cell_y"),
+        )
+        .agg(F.count(F.lit(1)).alias("detections"))
+    )
+    together = Window.partitionBy("source_id", "class_name")
+    return counted.withColumn("share", F.col("detections") / F.sum("detections").over(together))
+
+
+def unusual_hours(facts: DataFrame, classes: DataFrame, k: float = 3) -> DataFrame:
+    """Hours in which a source saw far more or fewer objects of a class than usual at that time of day.
+
+    ``usual`` is the mean over all hours of the table's span with the same hour of day, hours
+    without detections included. An hour is unusual when it is more than ``k`` standard
+    deviations away; the comparison is made in whole numbers, so rounding decides nothing.
+    """
+    hour_of = F.floor(F.unix_seconds("detected_at") / 3600)
+    low, high = facts.agg(F.min(hour_of), F.max(hour_of)).first()
+    low, high = (0, -1) if low is None else (low, high)
+    counts = (
+        join_classes(facts.select("source_id", "class_id", "detected_at").where("detected_at IS NOT NULL"), classes)
+        .groupBy("source_id", "class_name", hour_of.alias("hour"))
+        .agg(F.count(F.lit(1)).alias("detections"))
+    )
+
+    def whole(x: Column | int) -> Column:
+        return (x if isinstance(x, Column) else F.lit(x)).cast("decimal(38,0)")
+
+    # a group has one entry per day at most
+    days = counts.groupBy("source_id", "class_name", (F.col("hour") % 24).alias("of_day")).agg(
+        F.collect_list(F.struct("hour", "detections")).alias("seen"),
+        whole(F.sum("detections")).alias("total"),
+        whole(F.sum(whole(F.col("detections")) * F.col("detections"))).alias("squares"),
+    )
+    first = low + F.pmod(F.col("of_day") - low, F.lit(24))
+    days = days.withColumns({"first": first, "n": F.floor((high - first) / 24) + 1})
+    limit = Fraction(str(k)) ** 2
+
+    def unusual(detections: Column) -> Column:
+        apart = whole(F.col("n")) * whole(detections) - F.col("total")
+        spread = whole(F.col("n")) * F.col("squares") - F.col("total") * F.col("total")
+        return whole(limit.denominator) * apart * apart > whole(limit.numerator) * spread
+
+    silent = F.array_except(F.sequence("first", F.lit(high), F.lit(24).cast("long")), F.col("seen.hour"))
+    silent = F.transform(silent, lambda h: F.struct(h.alias("hour"), F.lit(0).cast("long").alias("detections")))
+    found = F.concat(
+        F.filter("seen", lambda x: unusual(x["detections"])),
+        F.when(unusual(F.lit(0)), silent).otherwise(F.filter("seen", lambda x: F.lit(False))),
+    )
+    usual = (F.col("total").cast("double") / F.col("n")).alias("usual")
+    return days.select("source_id", "class_name", usual, F.inline(found)).select(
+        "source_id", "class_name", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_bucket"), "detections", "usual"
+    )

@@ -17,6 +17,8 @@ from sightline.functions.timefns import interval_micros, to_micros, truncate_hou
 from sightline.operators.keys import assign_ids, next_id
 from sightline.operators.reports import facts_since, hourly_summary
 from sightline.schemas import SUMMARY_COLUMNS
+from sightline.session import new_work_dir
+from sightline.sources.tables import bounded_broadcast
 
 
 def refresh_boundary(as_of, lookback="1 hour", align: bool = True) -> int:
@@ -51,13 +53,40 @@ def refreshed_summary(
     old rows. New rows get ids above the stored maximum.
     """
     bound_micros = refresh_boundary(as_of, lookback, align)
-    kept = history.filter(F.col("hour_bucket") < ts_lit(bound_micros)).select(
-        *[F.col(c).cast("long") if c == "total_count" else F.col(c) for c in SUMMARY_COLUMNS]
-    )
+    kept = _stored_rows(history.filter(F.col("hour_bucket") < ts_lit(bound_micros)))
     fresh = hourly_summary(facts_since(facts, bound_micros), classes)
     return kept.unionByName(_keyed(fresh, next_id(history, "summary_id"), as_of))
 
 
+def _stored_rows(history: DataFrame) -> DataFrame:
+    return history.select(*[F.col(c).cast("long") if c == "total_count" else F.col(c) for c in SUMMARY_COLUMNS])
+
+
+def caught_up_summary(
+    history: DataFrame, facts: DataFrame, classes: DataFrame, as_of, after_id: int | None
+) -> DataFrame:
+    """The stored summary with every hour recomputed that has a fact with an id above ``after_id``.
+
+    With ``after_id`` None every fact is new. Rows of other hours stay as they are.
+    """
+    spark = facts.sparkSession
+    hour = F.date_trunc("hour", "detected_at").alias("hour_bucket")
+    new = facts if after_id is None else facts.where(F.col("detection_id") > after_id)
+    path = new_work_dir(spark, "affected-hours")
+    new.where("detected_at IS NOT NULL").select(hour).distinct().write.parquet(path)
+    hours = spark.read.schema("hour_bucket timestamp").parquet(path)
+    low, high = hours.agg(F.unix_micros(F.min("hour_bucket")), F.unix_micros(F.max("hour_bucket"))).first()
+    if low is None:
+        return _stored_rows(history)
+    hours = bounded_broadcast(hours)
+    # the span lets the scan skip other row groups; the join then picks the hours
+    within = (F.col("detected_at") >= ts_lit(low)) & (F.col("detected_at") < ts_lit(high + 3_600_000_000))
+    affected = facts.where(within).withColumn("hour_bucket", hour).join(hours, "hour_bucket", "left_semi")
+    fresh = hourly_summary(affected, classes)
+    kept = _stored_rows(history.join(hours, "hour_bucket", "left_anti"))
+    return kept.unionByName(_keyed(fresh, next_id(history, "summary_id"), as_of))
+
+
 def reconcile(history: DataFrame, facts: DataFrame, classes: DataFrame) -> DataFrame:
     """Label each (hour, class) of the stored or recomputed summary.
 

@@ -53,6 +53,36 @@ FROM detection_facts f JOIN class_dim c ON c.class_id = f.class_id
 GROUP BY 1, 2, 3
 """
 
+DETECTION_HEATMAP_SQL = """
+WITH centres AS (
+  SELECT f.source_id, c.class_name, f.bbox_x + f.bbox_w / 2 AS cx, f.bbox_y + f.bbox_h / 2 AS cy
+  FROM detection_facts f JOIN class_dim c ON c.class_id = f.class_id),
+cells AS (
+  SELECT source_id, class_name, CAST(floor(cx / 64) AS INTEGER) AS cell_x,
+         CAST(floor(cy / 64) AS INTEGER) AS cell_y, count(*) AS detections
+  FROM centres WHERE cx >= 0 AND cx < 640 AND cy >= 0 AND cy < 640 GROUP BY 1, 2, 3, 4)
+SELECT *, detections / sum(detections) OVER (PARTITION BY source_id, class_name) AS share FROM cells
+"""
+
+UNUSUAL_HOURS_SQL = """
+WITH hours AS (
+  SELECT unnest(generate_series(date_trunc('hour', min(detected_at)), date_trunc('hour', max(detected_at)),
+                                INTERVAL 1 HOUR)) AS hour_bucket FROM detection_facts),
+counts AS (
+  SELECT f.source_id, c.class_name, date_trunc('hour', f.detected_at) AS hour_bucket, count(*) AS detections
+  FROM detection_facts f JOIN class_dim c ON c.class_id = f.class_id GROUP BY 1, 2, 3),
+grid AS (
+  SELECT g.source_id, g.class_name, h.hour_bucket, coalesce(c.detections, 0) AS detections
+  FROM (SELECT DISTINCT source_id, class_name FROM counts) g CROSS JOIN hours h
+  LEFT JOIN counts c ON c.source_id IS NOT DISTINCT FROM g.source_id
+    AND c.class_name = g.class_name AND c.hour_bucket = h.hour_bucket),
+sums AS (
+  SELECT *, count(*) OVER w AS n, sum(detections) OVER w AS s1, sum(detections * detections) OVER w AS s2
+  FROM grid WINDOW w AS (PARTITION BY source_id, class_name, hour(hour_bucket)))
+SELECT source_id, class_name, hour_bucket, CAST(detections AS BIGINT) AS detections, s1 / n AS usual
+FROM sums WHERE (n * detections - s1) * (n * detections - s1) > 9 * (n * s2 - s1 * s1)
+"""
+
 JOIN_CLASSES_SQL = """
 SELECT f.detection_id, f.class_id, c.class_name, c.category, f.detected_at, f.confidence
 FROM detection_facts f JOIN class_dim c ON c.class_id = f.class_id
@@ -296,3 +326,13 @@ def check_constraints(spark: SparkSession, root: str, violations_path: str | Non
     target = violations_path or new_work_dir(spark, "constraint-violations")
     violations.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
+
+
+def detection_heatmap(spark: SparkSession, root: str, cell: int = 64) -> DataFrame:
+    """Where in each camera's picture objects of each class appear."""
+    return ops.detection_heatmap(_facts(spark, root), _classes(spark, root), cell)
+
+
+def unusual_hours(spark: SparkSession, root: str, k: float = 3) -> DataFrame:
+    """Hours in which a camera saw far more or fewer objects of a class than usual."""
+    return ops.unusual_hours(_facts(spark, root), _classes(spark, root), k)

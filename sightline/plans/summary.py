@@ -1,21 +1,24 @@
-"""Summary maintenance jobs: rebuild, refresh, gated refresh, reconcile, repair.
+"""Summary maintenance jobs: rebuild, refresh, catch up, reconcile, repair.
 
-A refresh never writes where it reads. It writes the complete new summary
-to a fresh folder in a single Spark job, whose commit makes it appear as one
-unit; readers keep the previous version until they switch to the new path.
+Jobs that write take ``into``, the warehouse whose summary they replace. With
+``into=root`` the next run starts from what this one stored. Without it the new
+summary goes to a fresh work folder and the warehouse stays as it is.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.operators import quality as qc
 from sightline.operators import summary as ops
 from sightline.plans.clock import LOG_CLOCK_SQL, resolve_clock
+from sightline.schemas import SUMMARY_PROGRESS
 from sightline.session import new_work_dir
-from sightline.sources.tables import read_table
+from sightline.sources.tables import read_table, store_table
 
 RECONCILE_SUMMARY_SQL = f"""
 WITH fresh AS (
@@ -83,27 +86,53 @@ def _inputs(spark, root):
     )
 
 
-def _write(spark: SparkSession, summary: DataFrame, target: str | None, purpose: str) -> DataFrame:
-    path = target or new_work_dir(spark, purpose)
-    summary.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+def _store(spark: SparkSession, summary: DataFrame, into: str | None) -> DataFrame:
+    return store_table(summary, into or new_work_dir(spark, "summary"), "summary_history")
 
 
-def rebuild_summary(spark: SparkSession, root: str, as_of=None, target: str | None = None) -> DataFrame:
-    """Recompute the whole summary from all facts and write it as a new table."""
+def rebuild_summary(spark: SparkSession, root: str, as_of=None, into: str | None = None) -> DataFrame:
+    """Recompute the whole summary from all facts and store it."""
     _, facts, classes = _inputs(spark, root)
     clock = resolve_clock(spark, root, as_of)
-    return _write(spark, ops.rebuilt_summary(facts, classes, clock), target, "summary-rebuild")
+    return _store(spark, ops.rebuilt_summary(facts, classes, clock), into)
 
 
 def summary_refresh(
-    spark: SparkSession, root: str, as_of=None, lookback="1 hour", align=True, target: str | None = None
+    spark: SparkSession, root: str, as_of=None, lookback="1 hour", align=True, into: str | None = None
 ) -> DataFrame:
     """Recompute the look-back hours and merge them into the stored summary (no gate)."""
     history, facts, classes = _inputs(spark, root)
     clock = resolve_clock(spark, root, as_of)
     refreshed = ops.refreshed_summary(history, facts, classes, clock, lookback, align)
-    return _write(spark, refreshed, target, "summary-refresh")
+    return _store(spark, refreshed, into)
+
+
+def catch_up_late_hours(
+    spark: SparkSession, root: str, as_of=None, after_id: int | None = None, into: str | None = None
+) -> DataFrame:
+    """Recompute every hour that gained facts since the last run, however old.
+
+    New facts are those with an id above ``after_id``, by default the highest id that
+    the last run stored; before the first run every fact is new. No quality gate.
+    """
+    history, facts, classes = _inputs(spark, root)
+    clock = resolve_clock(spark, root, as_of)
+    if after_id is None:
+        after_id = _covered_id(spark, root)
+    into = into or new_work_dir(spark, "summary")
+    highest = facts.agg(F.max("detection_id")).first()[0]
+    stored = _store(spark, ops.caught_up_summary(history, facts, classes, clock, after_id), into)
+    covered = max((x for x in (highest, after_id) if x is not None), default=None)
+    # last, so that a failure before repeats hours rather than skipping them
+    store_table(spark.createDataFrame([(covered,)], SUMMARY_PROGRESS), into, "summary_progress")
+    return stored
+
+
+def _covered_id(spark: SparkSession, root: str) -> int | None:
+    try:
+        return read_table(spark, root, "summary_progress").first()[0]
+    except AnalysisException:  # no run so far
+        return None
 
 
 @dataclass
@@ -114,7 +143,7 @@ class RefreshResult:
 
 
 def run_gated_refresh(
-    spark: SparkSession, root: str, as_of=None, lookback="1 hour", target: str | None = None
+    spark: SparkSession, root: str, as_of=None, lookback="1 hour", into: str | None = None
 ) -> RefreshResult:
     """Gate, then refresh, then count: the scheduled hourly job.
 
@@ -126,7 +155,7 @@ def run_gated_refresh(
     clock = resolve_clock(spark, root, as_of)
     gate = qc.enforce_quality_gate(facts, clock)
     refreshed = ops.refreshed_summary(history, facts, classes, clock, lookback, align=True)
-    written = _write(spark, refreshed, target, "summary-gated-refresh")
+    written = _store(spark, refreshed, into)
     return RefreshResult(written, written.count(), gate)
 
 

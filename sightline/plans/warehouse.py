@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sightline.operators import warehouse as ops
-from sightline.sources.tables import read_table
+from sightline.sources.tables import read_table, store_table
 
 SEED_DIMENSIONS_SQL = """
 WITH seeds(seed_order, class_name, category) AS (VALUES
@@ -48,14 +48,19 @@ FROM detection_facts
 """
 
 
-def seed_dimensions(spark: SparkSession, root: str, seeds=None) -> DataFrame:
-    """The class dimension after inserting the seed classes it lacks (default: the ten seeds)."""
-    return ops.seed_dimension(read_table(spark, root, "class_dim"), seeds or ops.DEFAULT_CLASS_SEEDS)
+def seed_dimensions(spark: SparkSession, root: str, seeds=None, into: str | None = None) -> DataFrame:
+    """The class dimension after inserting the seed classes it lacks (default: the ten seeds).
 
+    With ``into``, a warehouse folder, the dimension is stored there.
+    """
+    seeded = ops.seed_dimension(read_table(spark, root, "class_dim"), seeds or ops.DEFAULT_CLASS_SEEDS)
+    return store_table(seeded, into, "class_dim") if into else seeded
 
-def register_new_classes(spark: SparkSession, root: str) -> DataFrame:
-    """The class dimension plus the model's class names it lacks."""
-    return ops.register_new_classes(read_table(spark, root, "class_dim"), read_table(spark, root, "model_labels"))
+
+def register_new_classes(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """The class dimension plus the model's class names it lacks, stored below ``into`` if given."""
+    known = ops.register_new_classes(read_table(spark, root, "class_dim"), read_table(spark, root, "model_labels"))
+    return store_table(known, into, "class_dim") if into else known
 
 
 def build_time_dimension(spark: SparkSession, root: str) -> DataFrame:

@@ -169,6 +169,9 @@ GATE_REPORT = _struct(
     ("passed", BooleanType()),
 )
 
+# The highest detection_id whose hours the stored summary covers.
+SUMMARY_PROGRESS = _struct(("covered_id", LongType()))
+
 TABLE_SCHEMAS = {
     "frame_messages": FRAME_MESSAGES,
     "detector_runs": DETECTOR_RUNS,
@@ -177,5 +180,6 @@ TABLE_SCHEMAS = {
     "source_dim": SOURCE_DIM,
     "detection_facts": DETECTION_FACTS,
     "summary_history": SUMMARY,
+    "summary_progress": SUMMARY_PROGRESS,
     "image_files": IMAGE_FILES,
 }

@@ -3,10 +3,17 @@
 A table ``name`` lives at ``<root>/<name>.parquet`` (a file or a folder of
 part files). Reads always pass the explicit schema, so the scan prunes to the
 columns a job selects and pushes its filters into the Parquet reader.
+
+Dimensions and the summary change as a whole: a job writes the new content to a
+folder of its own below ``<root>/<name>.versions`` and then adds one row to the
+table's list of versions. From then on readers get the new content; a job that
+fails before that leaves the table as it was. One job at a time may store a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,18 +27,50 @@ STAR_SCHEMA = {
     "time_dim": TIME_DIM,
     "source_dim": SOURCE_DIM,
     "detection_facts": DETECTION_FACTS,
-    "detection_summary": SUMMARY,
+    "summary_history": SUMMARY,
 }
 
+# Tables that jobs replace as a whole.
+STORED = {"class_dim", "source_dim", "summary_history", "summary_progress"}
+_VERSIONS = "version long, folder string"
+
 
 def table_path(root: str, name: str) -> str:
     """Where table ``name`` lives below ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def _newest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
+    """Number and folder of the table's newest stored version, if it has one."""
+    folder = f"{root.rstrip('/')}/{name}.versions"
+    try:
+        versions = spark.read.schema(_VERSIONS).parquet(f"{folder}/list")
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max(F.struct("version", "folder"))).first()[0]
+    return (newest["version"], f"{folder}/{newest['folder']}") if newest else None
+
+
+def store_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Make ``df`` the content of table ``name`` below ``root``, as one unit, and return it as stored."""
+    if name not in STORED:
+        raise ValueError(f"table {name} is not replaced as a whole")
+    spark = df.sparkSession
+    newest = _newest_version(spark, root, name)
+    folder = f"data-{uuid.uuid4().hex}"
+    versions = f"{root.rstrip('/')}/{name}.versions"
+    df.write.parquet(f"{versions}/{folder}")
+    row = spark.createDataFrame([(newest[0] + 1 if newest else 1, folder)], _VERSIONS)
+    row.coalesce(1).write.mode("append").parquet(f"{versions}/list")
+    return spark.read.schema(df.schema).parquet(f"{versions}/{folder}")
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one warehouse table with its declared schema."""
+    """Read one warehouse table with its declared schema, in its newest stored version."""
     configure(spark)
+    newest = _newest_version(spark, root, name) if name in STORED else None
+    if newest:  # keeps the types that it was stored with
+        return spark.read.parquet(newest[1])
     schema = TABLE_SCHEMAS.get(name)
     reader = spark.read
     if schema is not None:

@@ -25,6 +25,8 @@ CASES = [
     (jobs.find_duplicate_facts, jobs.FIND_DUPLICATE_FACTS_SQL),
     (jobs.dedupe_facts, jobs.DEDUPE_FACTS_SQL),
     (jobs.check_constraints, jobs.CHECK_CONSTRAINTS_SQL),
+    (jobs.detection_heatmap, jobs.DETECTION_HEATMAP_SQL),
+    (jobs.unusual_hours, jobs.UNUSUAL_HOURS_SQL),
 ]
 
 
