@@ -2,8 +2,8 @@
 
 Each rule is a share between 0 and 1 (symbols, repeated lines, repeated
 phrases, exclamation marks) and rejects a document that reaches its
-cutoff. Labelled documents choose the cutoffs, per stratum (language): going
-from 1 downwards, a cutoff is accepted while an exact binomial test shows that
+cutoff. Labelled documents choose the cutoffs, per stratum (language): starting
+above every good document and going downwards, a cutoff is accepted while an exact binomial test shows that
 the rule rejects less than its allowance of the good documents. The walk stops
 at the first failure, so cutoffs need no correction among themselves; strata
 and rules are corrected by Bonferroni.
@@ -138,10 +138,12 @@ def select_cutoffs(
         .withColumn("p", binomial_at_most(F.col("k"), F.col("m"), rate))
         .withColumn("tests", strata * len(RULES))
         .withColumn("failed", F.max(F.col("p") * F.col("tests") > 1 - confidence).over(down))
+        # with few labels, not even a cutoff that rejects none of them is safe
+        .withColumn("too_few", binomial_at_most(F.lit(0).cast("long"), F.col("m"), rate) * F.col("tests") > 1 - confidence)
     )
     # the cutoff just above the highest level whose rejection the test does not allow
     chosen = tested.groupBy("stratum", "rule").agg(
-        (F.max(F.when(F.col("failed"), F.col("level"))) + 1).alias("cutoff")
+        (F.max(F.when(F.col("too_few"), 1000).when(F.col("failed"), F.col("level"))) + 1).alias("cutoff")
     )
     return chosen.groupBy("stratum").agg(
         F.transform(

@@ -177,6 +177,7 @@ def test_cutoffs_reject_bad_documents_and_keep_good_ones(spark):
     rows = spark.createDataFrame(good + bad + few, "stratum string, levels array<int>, good boolean")
     cutoffs = {r["stratum"]: r["cutoffs"] for r in quality.select_cutoffs(rows).collect()}
     assert 15 <= cutoffs["en"][0] <= 20
+    assert cutoffs["xx"] == [1001] * 4
 
 
 def test_top_k_matches_brute_force(spark):
