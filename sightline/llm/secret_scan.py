@@ -1,9 +1,10 @@
 """Finding secrets in texts, with a random forest that removes false positives.
 
-Candidates are long runs of key characters with a digit. A forest scores them by
+Candidates are keys of a known format, values assigned to a secret's name, and long
+runs of key characters with a digit. Labels, given or settled by format or wording,
+decide where there are any. A forest that learns from them scores all others by
 length, character transitions, dictionary words inside, whether they belong to a
-path, and the words before them. It learns from labelled findings: those given, or
-those whose format or wording settles what they are.
+path, and the words before them.
 
 Built-in SQL functions and Spark's own forest do all the work. Null and empty
 texts have no candidates. Every occurrence is a finding of its own, repeated rows
@@ -20,16 +21,26 @@ from pyspark.sql import functions as F
 
 from sightline.llm.tables import read, staged
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{12,}+={0,2}"
 CONTEXT_CHARS = 40
 MAX_LABELLED = 20_000
 PLACEHOLDER = "[SECRET]"
 
 #: Formats that only issued keys have.
-KNOWN_KEYS = r"^(AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|AIza[0-9A-Za-z_\-]{35}|xox[abprs]-[0-9A-Za-z\-]+|sk_live_[0-9A-Za-z]+)$"
+KNOWN_KEYS = r"(?:AKIA[0-9A-Z]{16}|ASIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|AIza[0-9A-Za-z_\-]{35}|xox[abprs]-[0-9A-Za-z\-]+|sk_live_[0-9A-Za-z]+)"
 #: Words that announce a secret just before it, as in ``password=`` or ``token = "``.
-KEY_NAMES = r"(?i)(password|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth|bearer|credential)s?"
+KEY_NAMES = r"(?i:password|passwd|pwd|secret|token|api[_ -]?key|access[_ -]?key|auth|bearer|credential)(?i:s?)"
 ASSIGNED = KEY_NAMES + r"[\"']?\s*[:=]\s*[\"']?$"
+_KEY = rf"(?<![A-Za-z0-9]){KNOWN_KEYS}(?![A-Za-z0-9])"
+_ASSIGNING = KEY_NAMES + r"[\"']?[\x20\t]{0,10}[:=][\x20\t]{0,10}[\"']?"
+#: What is assigned on the same line: all between quotes, else up to a blank or quote, without closing punctuation.
+#: The first two conditions are cheap and spare most places the third.
+_VALUE = (
+    r"(?<=[:=\x20\t\"'])(?<=[:=][\x20\t]{0,10}[\"']?)"
+    rf"(?<={_ASSIGNING})"
+    r"(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|[^\s\"']*[^\s\"'.,;:)\]}>])"
+)
+#: A long run ends where a known key starts, so that the key is a candidate of its own.
+CANDIDATE = rf"{_VALUE}|{_KEY}|(?:(?!{_KEY})[A-Za-z0-9+/_\-]){{12,}}+={{0,2}}"
 #: Words before a hash or number that is meant to be seen.
 HARMLESS_NAMES = r"(?i)(commit|sha-?1|sha-?256|md5|checksum|digest|revision|uuid|isbn|order|invoice|phone|card)\W{0,3}$"
 #: Common parts of identifiers and file names.
@@ -44,20 +55,25 @@ DICTIONARY = (
 FEATURES = ("length", "digits", "capitals", "transitions", "distinct", "dictionary", "in_path", "named", "assigned", "quoted")
 
 
+def _is_known_key() -> Column:
+    return F.col("candidate").rlike(f"^{KNOWN_KEYS}$")
+
+
 def candidates(docs: DataFrame) -> DataFrame:
     """``doc_id, ordinal, candidate, before`` for every candidate of every whole text."""
+    # a name such as MY_OLD_DB_PASSWORD is a long run itself, so the run before counts as context
+    context = F.zip_with(
+        F.array_prepend("candidate", F.lit("")), "other", lambda run, s: F.right(F.concat(run, s), F.lit(CONTEXT_CHARS))
+    )
     return (
         docs.select(
             "doc_id",
-            F.posexplode(
-                F.arrays_zip(
-                    F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), 1).alias("candidate"),
-                    F.transform(F.split("text", CANDIDATE, -1), lambda s: F.right(s, F.lit(CONTEXT_CHARS))).alias("before"),
-                )
-            ).alias("ordinal", "found"),
+            F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), 1).alias("candidate"),
+            F.split("text", CANDIDATE, -1).alias("other"),
         )
+        .select("doc_id", F.posexplode(F.arrays_zip("candidate", context.alias("before"))).alias("ordinal", "found"))
         .select("doc_id", "ordinal", "found.candidate", "found.before")
-        .where(F.col("candidate").rlike("[0-9]"))
+        .where(F.col("candidate").rlike("[0-9]") | _is_known_key() | F.col("before").rlike(f"{_ASSIGNING}$"))
     )
 
 
@@ -91,9 +107,8 @@ def settled_label() -> Column:
     """1 or 0 where format or wording settle whether a candidate is a secret, else null."""
     text, before = F.col("candidate"), F.col("before")
     return (
-        F.when(text.rlike(KNOWN_KEYS), 1)
+        F.when(_is_known_key() | before.rlike(ASSIGNED), 1)
         .when(text.rlike("^[0-9]+$") | before.rlike(HARMLESS_NAMES), 0)
-        .when(before.rlike(ASSIGNED), 1)
         .when(text.rlike(r"^[A-Za-z]+([_/\-]?[A-Za-z]+)*[_/\-]?[0-9]{1,4}$"), 0)
     )
 
@@ -101,7 +116,8 @@ def settled_label() -> Column:
 def score(found: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 7) -> DataFrame:
     """Add ``score`` and ``is_secret`` to featured findings with a ``label`` column (1, 0 or null).
 
-    The forest is fitted on at most ``max_labelled`` labelled findings, spread by hash.
+    A label decides. The forest scores the findings without one; it is fitted on at most
+    ``max_labelled`` labelled findings, spread by hash.
     """
     labelled = found.where("label IS NOT NULL").orderBy(F.xxhash64("candidate", "doc_id")).limit(max_labelled)
     rows = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
@@ -113,7 +129,9 @@ def score(found: DataFrame, max_labelled: int = MAX_LABELLED, seed: int = 7) ->
     forest = RandomForestClassifier(
         featuresCol="_features", labelCol="label", numTrees=30, maxDepth=6, seed=seed, probabilityCol="_probability"
     ).fit(rows.transform(training))
-    scored = forest.transform(rows.transform(found)).withColumn("score", vector_to_array("_probability")[1])
+    scored = forest.transform(rows.transform(found)).withColumn(
+        "score", F.coalesce(F.col("label").cast("double"), vector_to_array("_probability")[1])
+    )
     return scored.select(*found.columns, "score", (F.col("score") >= 0.5).alias("is_secret"))
 
 
@@ -133,7 +151,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every secret replaced by a placeholder; other columns stay.
 
-    ``n_chars``, where present, follows the new text.
+    A long secret with a digit goes wherever its text has it, even inside other strings. Any
+    other may be a common word, so it goes only where it is a candidate. ``n_chars``, where present, follows the new text.
     """
     secrets = (
         find_secrets(docs.select("doc_id", "text"))
@@ -141,7 +160,16 @@ def redact(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_id"))
         .agg(F.sort_array(F.collect_set(F.struct(F.length("candidate").alias("n"), "candidate")), asc=False).alias("_secrets"))
     )
-    cleaned = F.aggregate("_secrets", F.col("text"), lambda t, s: F.replace(t, s["candidate"], F.lit(PLACEHOLDER)))
+    pieces = F.zip_with(
+        F.split("text", CANDIDATE, -1),
+        F.regexp_extract_all("text", F.lit(f"({CANDIDATE})"), 1),
+        lambda other, found: F.concat(
+            other,
+            F.when(F.array_contains("_secrets.candidate", found), PLACEHOLDER).otherwise(F.coalesce(found, F.lit(""))),
+        ),
+    )
+    anywhere = F.filter("_secrets", lambda s: (s["n"] >= 12) & s["candidate"].rlike("[0-9]"))
+    cleaned = F.aggregate(anywhere, F.array_join(pieces, ""), lambda t, s: F.replace(t, s["candidate"], F.lit(PLACEHOLDER)))
     joined = docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["_id"]), "left")
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned)
     changed = {"text": text}

@@ -227,6 +227,33 @@ def test_secrets_are_replaced_and_other_strings_stay(spark):
     assert secret_scan.redact(docs.limit(0)).count() == 0
 
 
+def test_short_and_known_secrets_are_replaced(spark):
+    # made-up credentials
+    key, hidden = "AKIA" + "QWERTYUIOPASDFGH", secret_scan.PLACEHOLDER
+    texts = {
+        'password="hunter22" is short': f'password="{hidden}" is short',
+        "MY_OLD_DB_PASSWORD=p@ss!w*rd and p@ss": f"MY_OLD_DB_PASSWORD={hidden} and p@ss",
+        "{'secret': 'two words', 'a': 1}": f"{{'secret': '{hidden}', 'a': 1}}",
+        "pwd: a, then a cat": f"pwd: {hidden}, then a cat",
+        "token = 123456.": f"token = {hidden}.",
+        f"see {key} or files/2024/{key}/x": f"see {hidden} or files/2024/{hidden}/x",
+        'password="" or secret words': 'password="" or secret words',
+        "x1" * 300_000: "a run of any length",
+    }
+    harmless = [(100 + i, f"commit {i:040x}") for i in range(50)]
+    docs = _docs(spark, [*enumerate(texts), *harmless])
+    found = {r["doc_id"]: r["text"] for r in secret_scan.redact(docs).collect()}
+    assert [found[i] for i in range(len(texts) - 1)] == list(texts.values())[:-1]
+    assert all(found[i] == text for i, text in harmless)
+
+
+def test_labels_overrule_the_forest(spark):
+    features = dict.fromkeys(secret_scan.FEATURES, 0.5)
+    rows = [{"doc_id": i, "candidate": str(i), "label": int(i == 0), **features} for i in range(50)]
+    scored = secret_scan.score(spark.createDataFrame(rows)).where("is_secret").collect()
+    assert [r["doc_id"] for r in scored] == [0]
+
+
 def test_toxic_words_are_learnt_for_held_out_texts(spark):
     rng = random.Random(2)
     clean = ["".join(rng.choices("abcdefg", k=6)) for _ in range(300)]
