@@ -1,12 +1,13 @@
 """Removing passages that repeat across the corpus, by runs of sentences.
 
-Every run of consecutive sentences is hashed, and so is a long sentence alone.
+The shortest runs of sentences with enough characters are hashed, from every sentence
+on and up to every sentence, so that a repeated passage is covered to both its ends.
 Hashes meet in one global join. The first place of a run (smallest document id,
 then position) keeps it; all sentences that another place covers are removed, so
 overlapping runs cut out a repeated passage whole. Short runs are no evidence:
 they repeat by chance.
 
-Case and surrounding blanks do not count. What is left of a text is unchanged.
+Case, surrounding blanks and blank lines do not count. What is left of a text is unchanged.
 Null texts stay null and lose nothing. Rows that repeat a document id and text
 count as one document and are all kept. A null id sorts before all others.
 """
@@ -22,21 +23,40 @@ from sightline.llm.tables import read
 SENTENCE_END = r"(?<=[.!?][ \t])|(?<=\n)"
 
 
-def sentence_runs(docs: DataFrame, run: int = 2, min_chars: int = 60, alone_chars: int = 150) -> DataFrame:
-    """``doc_id, start, length, hash, check`` for every run of ``run`` sentences.
+def sentence_runs(docs: DataFrame, min_chars: int = 60) -> DataFrame:
+    """``doc_id, start, length, hash, check`` for every shortest run of ``min_chars`` characters."""
 
-    A run counts from ``min_chars`` characters on; a sentence of ``alone_chars`` counts alone.
-    """
+    def size_of_run(sentences: str) -> str:
+        return f"""aggregate({sentences}, struct(0 AS n, 0 AS chars),
+            (a, x) -> CASE WHEN a.chars >= {min_chars} THEN a ELSE struct(a.n + 1 AS n, a.chars + length(x.s) AS chars) END,
+            a -> CASE WHEN a.chars >= {min_chars} THEN a.n END)"""
+
+    # no sentence is empty, so a run has at most min_chars of them; first sentence and size go into one number
+    # most runs are short, so the few nearest sentences are tried before all that could be needed
+    onwards, back = (
+        "coalesce(" + ", ".join(size_of_run(near.format(n=n)) for n in (4, min_chars)) + ")"
+        for near in (
+            "slice(_sentences, i + 1, {n})",
+            "reverse(slice(_sentences, greatest(i + 2 - {n}, 1), least(i + 1, {n})))",
+        )
+    )
+    runs = F.expr(f"""
+        array_distinct(array_compact(flatten(transform(_sentences, (x, i) -> CASE WHEN length(x.s) >= {min_chars}
+          THEN array(i * {min_chars}L)
+          ELSE array(i * {min_chars}L + {onwards} - 1, transform(array({back}), n -> (i + 1 - n) * {min_chars}L + n - 1)[0]) END))))""")
     spans = F.expr(f"""
-        filter(flatten(transform(_sentences, (s, i) -> array(
-          CASE WHEN length(s) >= {alone_chars}
-            THEN struct(i AS start, 1 AS length, xxhash64(s) AS hash, hash(s) AS check) END,
-          CASE WHEN i + {run} <= size(_sentences) AND length(array_join(slice(_sentences, i + 1, {run}), '')) >= {min_chars}
-            THEN struct(i AS start, {run} AS length, xxhash64(slice(_sentences, i + 1, {run})) AS hash,
-                        hash(slice(_sentences, i + 1, {run})) AS check) END
-        ))), x -> x IS NOT NULL)""")
-    sentences = F.transform(F.split(F.lower("text"), SENTENCE_END, -1), F.trim)
-    return docs.withColumn("_sentences", sentences).select("doc_id", F.inline(spans))
+        transform(transform(_runs, r -> slice(_sentences, cast(r DIV {min_chars} AS int) + 1, cast(r % {min_chars} AS int) + 1)),
+          run -> struct(run[0].i AS start, element_at(run, -1).i - run[0].i + 1 AS length,
+                        xxhash64(transform(run, x -> x.s)) AS hash, hash(transform(run, x -> x.s)) AS check))""")
+    trimmed = F.transform(
+        F.split(F.lower("text"), SENTENCE_END, -1),
+        lambda s, i: F.struct(F.btrim(s, F.lit(" \t\n\r\f\v")).alias("s"), i.alias("i")),
+    )
+    return (
+        docs.select("doc_id", F.explode(F.array(F.filter(trimmed, lambda x: x["s"] != ""))).alias("_sentences"))
+        .select("doc_id", "_sentences", F.explode(F.array(runs)).alias("_runs"))
+        .select("doc_id", F.inline(spans))
+    )
 
 
 def repeated_sentences(runs: DataFrame) -> DataFrame:

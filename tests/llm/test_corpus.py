@@ -125,6 +125,21 @@ def test_repeated_sentences_are_cut_from_later_documents(spark):
     assert found[3]["text"] is None and found[4]["text"] == ""
 
 
+def test_passages_of_short_sentences_are_cut_whole(spark):
+    short = [f"Line {i} is short." for i in range(12)]
+    long = "One made-up sentence that is long enough to count without any neighbour."
+    rows = [
+        (1, "Begin one.\n" + "\n".join(short) + "\nEnd one."),
+        (2, "Begin two. " + " ".join(short) + " End two."),
+        (3, long + "\nTiny.\nThree."),
+        (4, "Four. " + long + " Tiny. Five."),
+        (5, "Six.\n\n" + long),
+        (6, "Line 3 is short. Seven."),
+    ]
+    found = {r["doc_id"]: r["text"] for r in sentences.remove_repeats(_docs(spark, rows)).collect()}
+    assert found == {**dict(rows), 2: "Begin two. End two.", 4: "Four. Five.", 5: "Six.\n\n"}
+
+
 def test_every_prefix_of_the_mix_is_within_a_block():
     parts = mixing.whole_parts({"a": 0.5, "b": 0.31, "c": 0.19}, 100)
     done = dict.fromkeys(parts, 0)
