@@ -108,6 +108,15 @@ def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
     assert sorted(map(tuple, suffixes.remove_copies(docs).select(columns).collect())) == expected
 
 
+def test_crowded_strings_are_aggregated_before_they_meet(spark):
+    rows = [(i, 7, i, bytearray(b"the same start" + bytes([i]))) for i in range(100)]
+    found = spark.createDataFrame(rows, "key long, context long, doc_id long, bytes binary")
+    copies = suffixes.crowded_copies(found, 14)
+    assert sorted(map(tuple, copies.collect())) == [(i, 7, 0) for i in range(1, 100)]
+    plan = copies._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "InPandas" not in plan and "Window" not in plan
+
+
 @pytest.mark.parametrize("text", [b"a", b"banana", b"aaaa", b"abababab" * 5, bytes(range(256)) * 2, b"mississippi\0\0"])
 def test_suffix_array_sorts(text):
     order = suffixes.suffix_array(np.frombuffer(text, dtype=np.uint8), 64)
