@@ -2,10 +2,9 @@
 
 ``decode_rgb`` turns PNG or JPEG bytes into 3-channel RGB pixels. Pillow is
 used when it is installed. Without it, PNG is decoded here with zlib and
-NumPy (all colour types, bit depths and Adam7 interlacing); a JPEG then raises
-:class:`MissingDecoderError`, so that good frames are not taken for bad ones. ``encode_png`` (always) and
-``encode_jpeg`` (with Pillow) write RGB pixels back out; ``resize_nearest``
-stretches an image.
+NumPy (all colour types, bit depths and Adam7 interlacing), and sequential
+JPEG by :mod:`sightline.functions.jpeg`. ``encode_png`` and ``encode_jpeg``
+write RGB pixels back out; ``resize_nearest`` stretches an image.
 
 These functions work on one image; Spark supplies the parallelism.
 """
@@ -18,6 +17,8 @@ import zlib
 
 import numpy as np
 
+from sightline.functions import jpeg
+
 try:
     from PIL import Image as _PIL_IMAGE
 except ImportError:
@@ -36,10 +37,6 @@ class ImageDecodeError(ValueError):
     """The bytes are not a decodable PNG or JPEG image."""
 
 
-class MissingDecoderError(RuntimeError):
-    """The image is in a format whose decoder is not installed."""
-
-
 def image_format(data: bytes) -> str | None:
     """``png``, ``jpeg`` or None, from the file signature."""
     if data[:8] == PNG_SIGNATURE:
@@ -60,7 +57,7 @@ def decode_rgb(data: bytes) -> tuple[int, int, bytes]:
     if kind is None:
         raise ImageDecodeError("not a PNG or JPEG image")
     if _PIL_IMAGE is None:
-        raise MissingDecoderError("the frames hold JPEG images: install Pillow on the executors to decode them")
+        return _checked_jpeg(bytes(data))
     try:
         with _PIL_IMAGE.open(io.BytesIO(data)) as img:
             img.load()
@@ -76,14 +73,25 @@ def probe_size(data: bytes) -> tuple[int, int]:
     For PNG every structural check of a full decode is made (chunks, header,
     a complete image-data stream of exactly the right size, valid row
     filters) but the rows are not unfiltered, which is where decoding spends
-    its time; no PNG passes this check and then fails to decode.
+    its time; no PNG passes this check and then fails to decode. Likewise the
+    coefficients of a JPEG are decoded, but not turned into pixels.
     """
-    if data and image_format(data) == "png" and _PIL_IMAGE is None:
+    kind = image_format(data) if data and _PIL_IMAGE is None else None
+    if kind == "png":
         return _checked_png(bytes(data), pixels=False)
+    if kind == "jpeg":
+        return _checked_jpeg(bytes(data), pixels=False)[:2]
     width, height, _ = decode_rgb(data)
     return width, height
 
 
+def _checked_jpeg(data: bytes, pixels: bool = True) -> tuple[int, int, bytes]:
+    try:
+        return jpeg.decode(data, pixels)
+    except jpeg.JpegError as exc:
+        raise ImageDecodeError(str(exc)) from exc
+
+
 def _checked_png(data: bytes, pixels: bool = True):
     try:
         return _decode_png(data, pixels)
@@ -274,15 +282,10 @@ def resize_nearest(width: int, height: int, rgb: bytes, new_width: int, new_heig
     return np.ascontiguousarray(pixels[ys][:, xs]).tobytes()
 
 
-def has_jpeg_codec() -> bool:
-    """Whether JPEG can be decoded and encoded here (Pillow is installed)."""
-    return _PIL_IMAGE is not None
-
-
 def encode_jpeg(width: int, height: int, rgb: bytes, quality: int) -> bytes:
-    """Encode 8-bit RGB pixels as a JPEG file; needs Pillow."""
+    """Encode 8-bit RGB pixels as a JPEG file."""
     if _PIL_IMAGE is None:
-        raise RuntimeError("JPEG encoding needs Pillow")
+        return jpeg.encode(width, height, rgb, quality)
     buffer = io.BytesIO()
     _PIL_IMAGE.frombytes("RGB", (width, height), rgb).save(buffer, format="JPEG", quality=quality)
     return buffer.getvalue()

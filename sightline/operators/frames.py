@@ -146,14 +146,17 @@ def _inspection(message: Column) -> Column:
 
 
 def _strict_json(text: Column) -> Column:
-    """The parsed text, or NULL if it is not one JSON value from end to end.
+    """An array of one element: the parsed text, or NULL if it is not one JSON value from end to end.
 
-    The parser stops after the first value. Within an array and within an object, whatever
-    follows the value breaks at least one of the two.
+    The parser stops after the first value. Here that is an array of the text and a number
+    made from it, which comes second only if the text is exactly one value.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.variant_get(in_object, "$.v", "variant"))
+    check = F.xxhash64(text)
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), check.cast("string"), F.lit("]")))
+    return F.transform(
+        F.array(parsed),
+        lambda both: F.when(F.try_variant_get(both, "$[1]", "long") == check, F.variant_get(both, "$[0]", "variant")),
+    )
 
 
 def inspect_messages(records: DataFrame) -> DataFrame:
@@ -164,7 +167,7 @@ def inspect_messages(records: DataFrame) -> DataFrame:
     check that needs no image decoding. The parsed message itself is not
     kept: only small typed columns leave this step.
     """
-    bound = F.transform(F.array(_strict_json(F.col("value"))), _inspection)
+    bound = F.transform(_strict_json(F.col("value")), _inspection)
     # a generator is an optimisation barrier: the fields are computed once
     # here and never re-inlined into later filters or projections
     return records.select(*records.columns, F.inline(bound))

@@ -88,12 +88,6 @@ def scan_images(listing: DataFrame, folder: str, glob: str = "*.png") -> DataFra
     )
 
 
-def _encode(width: int, height: int, rgb: bytes) -> bytes:
-    if imagecodec.has_jpeg_codec():
-        return imagecodec.encode_jpeg(width, height, rgb, JPEG_QUALITY)
-    return imagecodec.encode_png(width, height, rgb)
-
-
 @F.pandas_udf(NORMALIZED)
 def normalize_content(contents: pd.Series) -> pd.DataFrame:
     """Decode, convert to RGB, stretch to 640x640 and re-encode each image."""
@@ -105,7 +99,7 @@ def normalize_content(contents: pd.Series) -> pd.DataFrame:
                 raise imagecodec.ImageDecodeError("no content")
             w, h, rgb = imagecodec.decode_rgb(bytes(data))
             resized = imagecodec.resize_nearest(w, h, rgb, width, height)
-            rows["content"].append(_encode(width, height, resized))
+            rows["content"].append(imagecodec.encode_jpeg(width, height, resized, JPEG_QUALITY))
             rows["width"].append(width)
             rows["height"].append(height)
             rows["channels"].append(3)
@@ -126,11 +120,7 @@ def normalize_content(contents: pd.Series) -> pd.DataFrame:
 
 
 def normalize_images(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(normalized, failed)``: 640x640 RGB re-encodings, and files that do not decode.
-
-    The image is JPEG at quality 85 when Pillow is installed, PNG otherwise
-    (lossless, and decodable by the detection stream without Pillow).
-    """
+    """``(normalized, failed)``: 640x640 JPEG re-encodings, and files that do not decode."""
     done = files.select("path", normalize_content("content").alias("_n"))
     normalized = done.filter(F.col("_n.error").isNull()).select(
         "path", "_n.width", "_n.height", "_n.channels", "_n.content"
@@ -256,7 +246,9 @@ def _resize_and_encode(width: pd.Series, height: pd.Series, data: pd.Series) ->
     out_w, out_h = FRAME_SIZE
     return pd.Series(
         [
-            _encode(out_w, out_h, imagecodec.resize_nearest(int(w), int(h), bytes(d), out_w, out_h))
+            imagecodec.encode_jpeg(
+                out_w, out_h, imagecodec.resize_nearest(int(w), int(h), bytes(d), out_w, out_h), JPEG_QUALITY
+            )
             for w, h, d in zip(width, height, data)
         ]
     )

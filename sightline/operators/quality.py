@@ -62,6 +62,11 @@ def enforce_quality_gate(facts: DataFrame, as_of) -> dict:
     return row.asDict()
 
 
+def gate_failures(facts: DataFrame, as_of) -> DataFrame:
+    """The facts that the gate counts: without a confidence, or later than ``as_of``."""
+    return facts.where(F.col("confidence").isNull() | (F.col("detected_at") > ts_lit(to_micros(as_of))))
+
+
 def _copy_groups(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*COPY_COLUMNS).agg(
         F.min("detection_id").alias("original_id"), F.count(F.lit(1)).alias("copies")

@@ -44,18 +44,25 @@ def rebuilt_summary(facts: DataFrame, classes: DataFrame, as_of) -> DataFrame:
     return _keyed(hourly_summary(facts, classes), 0, as_of)
 
 
+def refreshed_hours(
+    history: DataFrame, facts: DataFrame, classes: DataFrame, as_of, lookback="1 hour", align=True
+) -> DataFrame:
+    """The hours from the boundary on, recomputed, with ids above the stored maximum."""
+    fresh = hourly_summary(facts_since(facts, refresh_boundary(as_of, lookback, align)), classes)
+    return _keyed(fresh, next_id(history, "summary_id"), as_of)
+
+
 def refreshed_summary(
     history: DataFrame, facts: DataFrame, classes: DataFrame, as_of, lookback="1 hour", align=True
 ) -> DataFrame:
     """Stored rows before the boundary, plus hours from the boundary on recomputed.
 
     Hours at or after the boundary that come out empty disappear with their
-    old rows. New rows get ids above the stored maximum.
+    old rows.
     """
-    bound_micros = refresh_boundary(as_of, lookback, align)
-    kept = _stored_rows(history.filter(F.col("hour_bucket") < ts_lit(bound_micros)))
-    fresh = hourly_summary(facts_since(facts, bound_micros), classes)
-    return kept.unionByName(_keyed(fresh, next_id(history, "summary_id"), as_of))
+    bound = ts_lit(refresh_boundary(as_of, lookback, align))
+    kept = _stored_rows(history.filter(F.col("hour_bucket") < bound))
+    return kept.unionByName(refreshed_hours(history, facts, classes, as_of, lookback, align))
 
 
 def _stored_rows(history: DataFrame) -> DataFrame:

@@ -47,10 +47,10 @@ def scan_images(spark: SparkSession, root: str, folder: str | None = None, glob:
 
 
 def normalize_images(spark: SparkSession, root: str, failures_path: str | None = None) -> DataFrame:
-    """640x640 RGB re-encodings of every decodable file; failures are written to a table."""
+    """640x640 JPEG re-encodings of every decodable file; failures go to a new folder below ``failures_path``."""
     normalized, failed = ops.normalize_images(_listing(spark, root))
-    target = failures_path or new_work_dir(spark, "undecodable-images")
-    failed.write.mode("append").parquet(target)
+    target = new_work_dir(spark, "undecodable-images", failures_path)
+    failed.write.parquet(target)
     count = spark.read.parquet(target).count()
     if count:
         log.warning("%d image files could not be decoded; listed in %s", count, target)

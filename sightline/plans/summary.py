@@ -7,6 +7,7 @@ summary goes to a fresh work folder and the warehouse stays as it is.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -18,7 +19,9 @@ from sightline.operators import summary as ops
 from sightline.plans.clock import LOG_CLOCK_SQL, resolve_clock
 from sightline.schemas import SUMMARY_PROGRESS
 from sightline.session import new_work_dir
-from sightline.sources.tables import read_table, store_table
+from sightline.sources.tables import bounded_broadcast, read_table, store_table
+
+log = logging.getLogger(__name__)
 
 RECONCILE_SUMMARY_SQL = f"""
 WITH fresh AS (
@@ -81,11 +84,45 @@ FROM ({_FRESH_SQL} WHERE f.detected_at >= (SELECT bound FROM b) GROUP BY 1, 2)
 def _inputs(spark, root):
     return (
         read_table(spark, root, "summary_history"),
-        read_table(spark, root, "detection_facts"),
+        accepted_facts(spark, root, root),
         read_table(spark, root, "class_dim"),
     )
 
 
+def _quarantined(spark: SparkSession, root: str) -> DataFrame | None:
+    try:
+        return read_table(spark, root, "quarantined_facts")
+    except AnalysisException:  # nothing so far
+        return None
+
+
+def accepted_facts(spark: SparkSession, root: str, into: str) -> DataFrame:
+    """The facts of the warehouse ``root`` without those that the warehouse ``into`` holds in quarantine."""
+    facts, held = read_table(spark, root, "detection_facts"), _quarantined(spark, into)
+    return facts if held is None else facts.join(bounded_broadcast(held.select("detection_id")), "detection_id", "left_anti")
+
+
+def quarantine_facts(spark: SparkSession, root: str, as_of=None, into: str | None = None) -> DataFrame:
+    """Move the facts that fail the quality gate to the quarantine table of ``into``, and return that table.
+
+    A fact counts as moved once the quarantine table has it: summary jobs leave such facts out.
+    The large fact table is not rewritten, and the move happens in one step.
+    """
+    into = into or root
+    failing = qc.gate_failures(accepted_facts(spark, root, into), resolve_clock(spark, root, as_of))
+    held = _quarantined(spark, into)
+    return store_table(failing if held is None else held.unionByName(failing), into, "quarantined_facts")
+
+
+def _refresh(spark: SparkSession, root: str, facts: DataFrame, clock, lookback, align: bool, into: str | None) -> DataFrame:
+    """Store the refreshed summary: only its new hours where ``into`` is the warehouse itself."""
+    history, classes = read_table(spark, root, "summary_history"), read_table(spark, root, "class_dim")
+    if into != root:
+        return _store(spark, ops.refreshed_summary(history, facts, classes, clock, lookback, align), into)
+    hours = ops.refreshed_hours(history, facts, classes, clock, lookback, align)
+    return store_table(hours, root, "summary_history", ops.refresh_boundary(clock, lookback, align))
+
+
 def _store(spark: SparkSession, summary: DataFrame, into: str | None) -> DataFrame:
     return store_table(summary, into or new_work_dir(spark, "summary"), "summary_history")
 
@@ -101,10 +138,8 @@ def summary_refresh(
     spark: SparkSession, root: str, as_of=None, lookback="1 hour", align=True, into: str | None = None
 ) -> DataFrame:
     """Recompute the look-back hours and merge them into the stored summary (no gate)."""
-    history, facts, classes = _inputs(spark, root)
-    clock = resolve_clock(spark, root, as_of)
-    refreshed = ops.refreshed_summary(history, facts, classes, clock, lookback, align)
-    return _store(spark, refreshed, into)
+    facts = accepted_facts(spark, root, into or root)
+    return _refresh(spark, root, facts, resolve_clock(spark, root, as_of), lookback, align, into)
 
 
 def catch_up_late_hours(
@@ -151,17 +186,25 @@ def run_gated_refresh(
     :class:`~sightline.operators.quality.QualityGateError` naming the failed
     check and its count; the stored summary is then left as it was.
     """
-    history, facts, classes = _inputs(spark, root)
+    facts = accepted_facts(spark, root, into or root)
     clock = resolve_clock(spark, root, as_of)
     gate = qc.enforce_quality_gate(facts, clock)
-    refreshed = ops.refreshed_summary(history, facts, classes, clock, lookback, align=True)
-    written = _store(spark, refreshed, into)
+    written = _refresh(spark, root, facts, clock, lookback, True, into)
     return RefreshResult(written, written.count(), gate)
 
 
-def gated_summary_refresh(spark: SparkSession, root: str, as_of=None, lookback="1 hour") -> DataFrame:
-    """The new summary after a passed gate; raises when the facts fail the gate."""
-    return run_gated_refresh(spark, root, as_of, lookback).summary
+def gated_summary_refresh(
+    spark: SparkSession, root: str, as_of=None, lookback="1 hour", into: str | None = None
+) -> DataFrame:
+    """The new summary. If facts fail the gate, they go to quarantine and the job runs again on the rest."""
+    clock = resolve_clock(spark, root, as_of)
+    into = into or new_work_dir(spark, "summary")
+    try:
+        return run_gated_refresh(spark, root, clock, lookback, into).summary
+    except qc.QualityGateError as failure:
+        log.warning("%s; moving the failing facts to quarantine in %s", failure, into)
+    quarantine_facts(spark, root, clock, into)
+    return run_gated_refresh(spark, root, clock, lookback, into).summary
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -79,6 +79,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return found.rstrip("/")
 
 
-def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder below the checkpoint root for one job run."""
-    return f"{checkpoint_root(spark)}/sightline/{purpose}-{uuid.uuid4().hex[:12]}"
+def new_work_dir(spark: SparkSession, purpose: str, below: str | None = None) -> str:
+    """A fresh, uniquely named folder for one job run, below ``below`` or the checkpoint root."""
+    return f"{below or checkpoint_root(spark) + '/sightline'}/{purpose}-{uuid.uuid4().hex[:12]}"

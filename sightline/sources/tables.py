@@ -8,16 +8,21 @@ Dimensions and the summary change as a whole: a job writes the new content to a
 folder of its own below ``<root>/<name>.versions`` and then adds one row to the
 table's list of versions. From then on readers get the new content; a job that
 fails before that leaves the table as it was. One job at a time may store a table.
+
+A new version of the summary may hold its latest hours only. Rows of those hours in earlier
+versions then no longer count, so an hourly refresh writes a few hours, not all of history.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.functions.timefns import ts_lit
 from sightline.schemas import CLASS_DIM, DETECTION_FACTS, SOURCE_DIM, SUMMARY, TABLE_SCHEMAS, TIME_DIM
 from sightline.session import configure
 
@@ -31,8 +36,9 @@ STAR_SCHEMA = {
 }
 
 # Tables that jobs replace as a whole.
-STORED = {"class_dim", "source_dim", "summary_history", "summary_progress"}
-_VERSIONS = "version long, folder string"
+STORED = {"class_dim", "source_dim", "summary_history", "summary_progress", "quarantined_facts"}
+LAYERS = 24  # versions with single hours after which the next one is whole again
+_VERSIONS = "version long, folder string, since long"
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,42 +46,54 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def _newest_version(spark: SparkSession, root: str, name: str) -> tuple[int, str] | None:
-    """Number and folder of the table's newest stored version, if it has one."""
-    folder = f"{root.rstrip('/')}/{name}.versions"
+def _versions(spark: SparkSession, root: str, name: str) -> list[Row]:
+    """The stored versions that make up the table, newest first: the last whole one and those after it."""
     try:
-        versions = spark.read.schema(_VERSIONS).parquet(f"{folder}/list")
+        versions = spark.read.schema(_VERSIONS).parquet(f"{root.rstrip('/')}/{name}.versions/list")
+        rows = versions.orderBy(F.desc("version")).limit(LAYERS + 1).collect()
     except AnalysisException:
-        return None
-    newest = versions.agg(F.max(F.struct("version", "folder"))).first()[0]
-    return (newest["version"], f"{folder}/{newest['folder']}") if newest else None
+        return []
+    whole = next((i for i, row in enumerate(rows) if row["since"] is None), len(rows))
+    return rows[: whole + 1]
+
 
+def store_table(df: DataFrame, root: str, name: str, since: int | None = None) -> DataFrame:
+    """Make ``df`` the content of table ``name`` below ``root``, as one unit, and return the table as stored.
 
-def store_table(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Make ``df`` the content of table ``name`` below ``root``, as one unit, and return it as stored."""
+    With ``since`` (microseconds since the epoch), ``df`` replaces only rows whose ``hour_bucket`` is not before it.
+    """
     if name not in STORED:
         raise ValueError(f"table {name} is not replaced as a whole")
     spark = df.sparkSession
-    newest = _newest_version(spark, root, name)
+    earlier = _versions(spark, root, name)
+    if since is not None and len(earlier) >= LAYERS:
+        df = read_table(spark, root, name).where(F.col("hour_bucket") < ts_lit(since)).unionByName(df)
+        since = None
     folder = f"data-{uuid.uuid4().hex}"
     versions = f"{root.rstrip('/')}/{name}.versions"
     df.write.parquet(f"{versions}/{folder}")
-    row = spark.createDataFrame([(newest[0] + 1 if newest else 1, folder)], _VERSIONS)
+    row = spark.createDataFrame([(earlier[0]["version"] + 1 if earlier else 1, folder, since)], _VERSIONS)
     row.coalesce(1).write.mode("append").parquet(f"{versions}/list")
-    return spark.read.schema(df.schema).parquet(f"{versions}/{folder}")
+    return read_table(spark, root, name)
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one warehouse table with its declared schema, in its newest stored version."""
     configure(spark)
-    newest = _newest_version(spark, root, name) if name in STORED else None
-    if newest:  # keeps the types that it was stored with
-        return spark.read.parquet(newest[1])
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
+    parts, until = [], None
+    for version in _versions(spark, root, name) if name in STORED else []:
+        # keeps the types that it was stored with
+        part = spark.read.parquet(f"{root.rstrip('/')}/{name}.versions/{version['folder']}")
+        parts.append(part if until is None else part.where(F.col("hour_bucket") < ts_lit(until)))
+        if version["since"] is None:
+            break
+        until = version["since"] if until is None else min(until, version["since"])
+    else:
+        schema = TABLE_SCHEMAS.get(name)
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        part = reader.parquet(table_path(root, name))
+        parts.append(part if until is None else part.where(F.col("hour_bucket") < ts_lit(until)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

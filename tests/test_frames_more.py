@@ -5,22 +5,22 @@ from __future__ import annotations
 import base64
 import collections
 import datetime as dt
+import json
 import math
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.operators import warehouse
+from sightline.operators import frames, warehouse
 from sightline.plans import detections as det_jobs
 from sightline.plans import frames as jobs
 from sightline.plans import reports
+from sightline.sources.tables import read_table
 from tests.conftest import data_root
 from tests.test_detections import greedy_nms
 from tests.test_frames import _event_time, _records, _reject_constant, classify
 
-import json
-
 
 def _objects(root):
     for topic, part, offset, record_ts, value in _records(root):
@@ -236,12 +236,43 @@ def test_malformed_palettes_are_decode_errors():
                 read(broken)
 
 
-def test_a_missing_jpeg_decoder_is_not_a_bad_image(monkeypatch):
-    from sightline.functions import imagecodec as codec
+def test_jpeg_cameras_parse_and_broken_images_are_rejected(spark):
+    feed = read_table(spark, data_root("sf0.01"), "camera_feed")
+    values = {(r.record_partition, r.record_offset): r.value for r in feed.collect()}
 
-    monkeypatch.setattr(codec, "_PIL_IMAGE", None)
-    with pytest.raises(codec.MissingDecoderError, match="Pillow"):
-        codec.probe_size(codec.JPEG_SIGNATURE + b"made-up rest")
+    def whole_jpeg(value):
+        try:
+            image = base64.b64decode(json.loads(value)["image_b64"])
+        except (ValueError, KeyError, TypeError):
+            return False
+        return image[:3] == b"\xff\xd8\xff" and image[-2:] == b"\xff\xd9"
+
+    accepted = {(r.record_partition, r.record_offset) for r in frames.parse_frame_messages(feed).collect()}
+    rejected = {(r.record_partition, r.record_offset): r.reason for r in frames.quarantine_bad_messages(feed).collect()}
+    assert accepted | set(rejected) == set(values) and not accepted & set(rejected)
+    assert len(accepted) > 100 and all(whole_jpeg(values[at]) for at in accepted)
+    assert not any(whole_jpeg(values[at]) for at, reason in rejected.items() if reason == "bad_image")
+    decoded = frames.decode_frames(feed).selectExpr("count(*) AS n", "min(length(data) = 3 * width * height) AS fits").first()
+    assert decoded["fits"] and decoded["n"] >= len(accepted)
+
+
+def test_a_payload_that_only_begins_like_a_jpeg_affects_no_other_record(spark):
+    from sightline.functions.imagecodec import encode_jpeg
+
+    images = [encode_jpeg(9, 5, bytes(135), 85), b"\xff\xd8\xff" + b"made-up rest", encode_jpeg(9, 5, bytes(135), 85)[:-40]]
+    rows = [("t", 0, i, dt.datetime(2025, 3, 1), json.dumps({"image_b64": base64.b64encode(x).decode()})) for i, x in enumerate(images)]
+    records = spark.createDataFrame(rows, "topic string, record_partition int, record_offset long, record_ts timestamp, value string")
+    assert [r.record_offset for r in frames.parse_frame_messages(records).collect()] == [0]
+    assert {r.record_offset: r.reason for r in frames.quarantine_bad_messages(records).collect()} == {1: "bad_image", 2: "bad_image"}
+
+
+def test_text_after_the_message_is_not_json(spark):
+    # made-up texts that close the enclosing value early or add another
+    texts = ['{"a": 1}', ' {"a": 1}\n', '{"a": 1} x', '{"a": 1}, 2', '{"a": 1}] [', "1] 2", "", "[1, 2]", '{"a": 1}}', "{'a': 1}"]
+    rows = [("t", 0, i, dt.datetime(2025, 3, 1), x) for i, x in enumerate(texts)]
+    records = spark.createDataFrame(rows, "topic string, record_partition int, record_offset long, record_ts timestamp, value string")
+    found = {r.record_offset: r.reason for r in frames.quarantine_bad_messages(records).collect()}
+    assert found == {i: {0: "no_image", 1: "no_image", 7: "not_object"}.get(i, "not_json") for i in range(len(texts))}
 
 
 def test_each_detector_gives_its_own_boxes(spark):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import base64
 import json
+import os
 import zlib
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sightline.functions import imagecodec
+from sightline.functions import imagecodec, jpeg
 from sightline.operators import images as ops
 from sightline.operators.inference import BrightRegionDetector, detect_objects
 from sightline.plans import images as jobs
@@ -72,6 +73,45 @@ def test_png_round_trip_and_bad_payloads():
             imagecodec.decode_rgb(bad)
 
 
+@pytest.mark.parametrize(("height", "width"), [(1, 1), (8, 8), (37, 50)])
+def test_jpeg_round_trip(height, width):
+    y, x = np.mgrid[:height, :width]
+    pixels = np.stack([4 * x, 5 * y, 3 * x + y], axis=2).astype(np.uint8)
+    data = jpeg.encode(width, height, pixels.tobytes(), 85)
+    assert jpeg.decode(data, pixels=False) == (width, height, b"")
+    decoded = jpeg.decode(data)
+    assert decoded[:2] == (width, height)
+    assert np.abs(np.frombuffer(decoded[2], dtype=np.uint8).reshape(pixels.shape).astype(int) - pixels).max() < 12
+    for cut in range(2, len(data) - 2, 7):
+        with pytest.raises(jpeg.JpegError):
+            jpeg.decode(data[:cut])
+
+
+def test_jpeg_matches_the_jvm_reader(spark, scratch_dir):
+    """Camera pictures (colour at half resolution) and own ones, against Spark's image source."""
+    feed = spark.read.parquet(f"{data_root('sf0.01')}/camera_feed.parquet").selectExpr("get_json_object(value, '$.image_b64') AS b")
+    payloads = [base64.b64decode(r.b) for r in feed.where("length(b) % 4 = 0 AND b LIKE '%2Q=='").limit(20).collect()]
+    payloads.append(jpeg.encode(33, 20, _rgb(20, 33, 2).tobytes(), 85))
+    for i, data in enumerate(payloads):
+        with open(os.path.join(scratch_dir, f"{i}.jpg"), "wb") as out:
+            out.write(data)
+    decoded, failed = ops.read_image_folder(spark, scratch_dir, "*.jpg")
+    assert failed.count() == 0
+    for row in decoded.collect():
+        width, height, rgb = jpeg.decode(payloads[int(row.path.rsplit("/", 1)[-1][:-4])])
+        assert (width, height) == (row.width, row.height)
+        apart = np.frombuffer(rgb, dtype=np.uint8).astype(int) - np.frombuffer(row.data, dtype=np.uint8)
+        assert np.abs(apart).mean() < 3
+
+
+def test_normalised_images_are_jpeg_of_the_frame_size(spark):
+    normalized = jobs.normalize_images(spark, data_root("sf0.001")).collect()
+    assert normalized
+    for row in normalized[:3]:
+        assert bytes(row.content[:3]) == imagecodec.JPEG_SIGNATURE
+        assert imagecodec.probe_size(bytes(row.content)) == (640, 640) == (row.width, row.height)
+
+
 def test_resize_keeps_one_colour():
     one = bytes([10, 200, 30]) * (3 * 2)
     out = imagecodec.resize_nearest(3, 2, one, 640, 640)
@@ -148,7 +188,6 @@ def test_probe_agrees_with_decode(kind):
 
 
 def test_real_folder_through_the_image_source(spark, scratch_dir):
-    import os
 
     from sightline.plans.images import publish_folder
     from sightline.sources.messages import read_frame_messages_text

@@ -9,6 +9,7 @@ import pytest
 from sightline.operators.quality import QualityGateError
 from sightline.plans import summary, warehouse
 from sightline.schemas import DETECTION_FACTS
+from sightline.sources import tables
 from sightline.sources.tables import create_star_schema, read_table, store_table, table_path
 
 
@@ -79,3 +80,37 @@ def test_a_registered_class_is_found_by_the_next_run(spark, site):
     assert set(known) == {"car", "dog", "tram"}
     warehouse.register_new_classes(spark, site, into=site)
     assert {r.class_name: r.class_id for r in read_table(spark, site, "class_dim").collect()} == known
+
+
+def test_a_refresh_writes_only_its_hours(spark, site, monkeypatch):
+    monkeypatch.setattr(tables, "LAYERS", 3)
+    cars = read_table(spark, site, "class_dim").where("class_name = 'car'").first().class_id
+    expected = []
+    for hour in range(1, 9):  # over more runs than single hours may pile up
+        add_facts(spark, site, (hour, hour, cars, 0.5))
+        summary.summary_refresh(spark, site, datetime(2025, 3, 1, hour + 1), "1 hour", into=site)
+        expected.append((hour, "car", 1, hour + 1))
+        assert stored(spark, site) == expected
+        newest = tables._versions(spark, site, "summary_history")[0]
+        rows = spark.read.parquet(f"{site}/summary_history.versions/{newest['folder']}").count()
+        assert rows == (1 if newest["since"] is not None else hour)
+    # a longer look-back replaces several earlier runs at once
+    add_facts(spark, site, (20, 3, cars, 0.5))
+    summary.summary_refresh(spark, site, datetime(2025, 3, 1, 9), "6 hours", into=site)
+    assert stored(spark, site) == [*expected[:2], (3, "car", 2, 9), *((h, "car", 1, 9) for h in range(4, 9))]
+
+
+def test_failing_facts_go_to_quarantine_and_the_rest_is_summarised(spark, site):
+    cars = read_table(spark, site, "class_dim").where("class_name = 'car'").first().class_id
+    add_facts(spark, site, (1, 8, cars, 0.5), (2, 8, cars, None), (3, 11, cars, 0.7), (4, 8, cars, float("nan")))
+    clock = datetime(2025, 3, 1, 9)
+    with pytest.raises(QualityGateError, match="null_confidence.*1 rows"):
+        summary.run_gated_refresh(spark, site, clock, into=site)
+    assert stored(spark, site) == []
+    summary.gated_summary_refresh(spark, site, clock, into=site)
+    assert stored(spark, site) == [(8, "car", 2, 9)]
+    assert {r.detection_id for r in read_table(spark, site, "quarantined_facts").collect()} == {2, 3}
+    add_facts(spark, site, (5, 9, cars, None), (6, 9, cars, 0.5))
+    summary.gated_summary_refresh(spark, site, datetime(2025, 3, 1, 10), into=site)
+    assert stored(spark, site) == [(8, "car", 2, 9), (9, "car", 1, 10)]
+    assert sorted(r.detection_id for r in read_table(spark, site, "quarantined_facts").collect()) == [2, 3, 5]
