@@ -10,8 +10,9 @@ one period's schedule, whose length is a parameter, serves all blocks.
 No document is dropped or repeated. When a source runs out, the others go on in
 their proportions; ``on_target`` marks the documents before that point.
 
-A null source counts as a source of its own. Documents with a null id and
-repeated rows keep one place each. An empty table gives an empty result.
+A null source counts as a source of its own, apart from the empty one. Documents with a
+null id and repeated rows keep one place each. An empty table gives an empty result. Columns
+of the input that are named like those used here stay as they are.
 """
 
 from __future__ import annotations
@@ -54,16 +55,21 @@ def period_schedule(parts: Mapping[str, int]) -> list[tuple[str, int, int]]:
     return schedule
 
 
-def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block: int = BLOCK_DOCUMENTS) -> DataFrame:
+def _name(source: str | None) -> str:
+    """A name for each source that tells null from the empty text."""
+    return "" if source is None else f"={source}"
+
+
+def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, block: int = BLOCK_DOCUMENTS) -> DataFrame:
     """``docs`` plus a struct ``_place``: source, block, slot, place (order in the mix), on_target.
 
     ``weights`` gives every source's target; by default :func:`tempered_weights`. The
     number of sources is taken to be small enough to list (one schedule row per part).
     """
     spark = docs.sparkSession
-    source = F.coalesce(F.col("source"), F.lit(""))
+    source = F.coalesce(F.concat(F.lit("="), "source"), F.lit(""))
     counts = {r[0]: r[1] for r in docs.groupBy(source.alias("s")).count().collect()}
-    weights = tempered_weights(counts) if weights is None else weights
+    weights = tempered_weights(counts) if weights is None else {_name(s): w for s, w in weights.items()}
     if missing := set(counts) - set(weights):
         raise ValueError(f"no target weight for sources {sorted(missing)[:5]}")
     parts = whole_parts({s: weights[s] for s in counts}) if counts else {}
@@ -74,7 +80,8 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block: int
     plan = spark.createDataFrame(
         [(s, k, slot, parts[s]) for s, k, slot in schedule], "_source string, _k long, _slot long, _parts long"
     )
-    numbered = _numbered(docs.withColumn("_source", source), math.isqrt(max(counts.values(), default=0)) + 1)
+    rows = docs.select("doc_id", source.alias("_source"), F.struct("*").alias("_document"))
+    numbered = _numbered(rows, math.isqrt(max(counts.values(), default=0)) + 1)
     sizes = F.broadcast(plan.select("_source", "_parts").distinct())
     at = F.col("_period") * length + F.col("_slot")
     return (
@@ -86,14 +93,14 @@ def mix(docs: DataFrame, weights: Mapping[str, float] | None = None, block: int
         .withColumn(
             "_place",
             F.struct(
-                F.col("_source").alias("source"),
+                F.col("_document.source").alias("source"),
                 F.col("_block").alias("block"),
                 at.alias("slot"),
                 (at * block + F.col("_n") % block).alias("place"),
                 (at < min(ends, default=0)).alias("on_target"),
             ),
         )
-        .select(*docs.columns, "_place")
+        .select("_document.*", "_place")
     )
 
 
@@ -120,9 +127,10 @@ def _numbered(docs: DataFrame, groups: int) -> DataFrame:
     )
 
 
-def in_mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
+def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None) -> DataFrame:
     """The same documents and columns, sorted into the mix."""
-    return mix(docs, weights).orderBy("_place.place").drop("_place")
+    rows = docs.select("doc_id", "source", F.struct("*").alias("_row"))
+    return mix(rows, weights).orderBy("_place.place").select("_row.*")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -202,4 +202,5 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     measured = text_measures(docs.select("doc_id", "lang", "text")).select("doc_id", "lang", "_measures")
     cutoffs = fit_cutoffs(measured, labels)
-    return judge(text_measures(docs), cutoffs).where("_kept").select(*docs.columns)
+    rows = docs.select("lang", "text", F.struct("*").alias("_row"))  # so that no other column's name can clash
+    return judge(text_measures(rows), cutoffs).where("_kept").select("_row.*")

@@ -170,12 +170,14 @@ def redact(docs: DataFrame) -> DataFrame:
     )
     anywhere = F.filter("_secrets", lambda s: (s["n"] >= 12) & s["candidate"].rlike("[0-9]"))
     cleaned = F.aggregate(anywhere, F.array_join(pieces, ""), lambda t, s: F.replace(t, s["candidate"], F.lit(PLACEHOLDER)))
-    joined = docs.join(secrets, docs["doc_id"].eqNullSafe(secrets["_id"]), "left")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    joined = rows.join(secrets, rows["doc_id"].eqNullSafe(secrets["_id"]), "left")
     text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cleaned)
-    changed = {"text": text}
+    columns = {c: F.col("_row").getField(c) for c in docs.columns} | {"text": text}
     if "n_chars" in docs.columns:
-        changed["n_chars"] = F.when(F.col("_secrets").isNull(), F.col("n_chars")).otherwise(F.length(text)).cast(docs.schema["n_chars"].dataType)
-    return joined.select(*(changed[c].alias(c) if c in changed else docs[c] for c in docs.columns))
+        n_chars = F.when(F.col("_secrets").isNull(), F.col("_row.n_chars")).otherwise(F.length(text))
+        columns["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return joined.select(*(column.alias(c) for c, column in columns.items()))
 
 
 def secret_findings(spark: SparkSession, root: str) -> DataFrame:

@@ -24,6 +24,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from sightline.llm.tables import read
 
@@ -155,8 +156,8 @@ def encode_texts(texts: list[str], table: Pieces) -> list[np.ndarray]:
     return ids
 
 
-def encode(docs: DataFrame, table: Pieces) -> DataFrame:
-    """``docs`` (doc_id, text) with ``token_ids``."""
+def encode(docs: DataFrame, table: Pieces, *columns: str) -> DataFrame:
+    """``doc_id``, ``text`` and the given other ``columns`` of ``docs``, which hold no nulls, with ``token_ids``."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -165,7 +166,8 @@ def encode(docs: DataFrame, table: Pieces) -> DataFrame:
                 ids = iter(encode_texts([t for t in part["text"] if t is not None], table))
                 yield part.assign(token_ids=[None if t is None else next(ids) for t in part["text"]])
 
-    return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, text string, token_ids array<int>")
+    rows = docs.select(F.col("doc_id").cast("string"), "text", *columns)
+    return rows.mapInPandas(run, StructType([*rows.schema, StructField("token_ids", ArrayType(IntegerType()))]))
 
 
 def decode(encoded: DataFrame, table: Pieces) -> DataFrame:
@@ -180,11 +182,12 @@ def decode(encoded: DataFrame, table: Pieces) -> DataFrame:
     return encoded.withColumn("decoded", text("token_ids"))
 
 
-def encoded_documents(docs: DataFrame, model: str | None = None) -> DataFrame:
-    """``doc_id, n_tokens, token_ids, restored`` (the ids decode to the text) per document."""
+def encoded_documents(docs: DataFrame, *columns: str, model: str | None = None) -> DataFrame:
+    """``doc_id``, the given ``columns``, ``n_tokens, token_ids, restored`` (the ids decode to the text) per document."""
     table = load_pieces(model)
-    return decode(encode(docs, table), table).select(
+    return decode(encode(docs, table, *columns), table).select(
         F.col("doc_id").cast("long"),
+        *columns,
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
         F.col("decoded").eqNullSafe(F.col("text")).alias("restored"),

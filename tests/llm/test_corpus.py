@@ -159,9 +159,9 @@ def test_every_prefix_of_the_mix_is_within_a_block():
 
 
 def test_mix_keeps_every_document_once(spark):
-    rows = [(i, "x", None, "big" if i % 3 else None, 1, 0.5) for i in range(500)] + [(None, "x", None, "big", 1, 0.5)] * 2
+    rows = [(i, "x", None, "big" if i % 3 else (None, "")[i % 2], 1, 0.5) for i in range(500)] + [(None, "x", None, "big", 1, 0.5)] * 2
     docs = spark.createDataFrame(rows, DOCS)
-    placed = mixing.mix(docs, {"big": 2, "": 1}, block=4).select("doc_id", "_place.*").collect()
+    placed = mixing.mix(docs, {"big": 2, "": 1, None: 1}, block=4).select("doc_id", "_place.*").collect()
     assert len(placed) == len(rows) and len({r["place"] for r in placed}) == len(rows)
     assert sorted(r["doc_id"] for r in placed if r["doc_id"] is not None) == list(range(500))
     assert mixing.in_mixed_order(docs.limit(0)).count() == 0
