@@ -7,6 +7,7 @@ documents are written to the shared folder, so a lost executor costs one stage a
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sightline.llm import mixing, quality, secret_scan, sentencepieces, similarity
 from sightline.llm.tables import read, staged
@@ -33,8 +34,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts."""
-    return sentencepieces.encoded_documents(docs)
+    """Encode the texts, each with its place in the mix.
+
+    Stored tables don't keep the order of their rows; the place depends on the documents alone.
+    """
+    placed = mixing.mix(docs.select("doc_id", "source", "text"))
+    places = F.col("_place.place").alias("place")
+    return sentencepieces.encoded_documents(placed.select("doc_id", "text", places), "place")
 
 
 STAGES = [
