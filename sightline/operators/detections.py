@@ -38,19 +38,15 @@ def confident(boxes: Column, threshold: float = 0.4) -> Column:
     )
 
 
-def _overlaps(a: Column, b: Column, iou: float) -> Column:
-    """True when intersection over union of two corner boxes exceeds ``iou``.
-
-    A zero union gives an overlap of 0, so degenerate boxes never suppress.
-    """
+def overlap(a: Column, b: Column) -> Column:
+    """Intersection over union of two corner boxes; 0 where the union is empty."""
     inter_w = F.greatest(F.lit(0.0), F.least(a["x2"], b["x2"]) - F.greatest(a["x1"], b["x1"]))
     inter_h = F.greatest(F.lit(0.0), F.least(a["y2"], b["y2"]) - F.greatest(a["y1"], b["y1"]))
     inter = inter_w * inter_h
     area_a = (a["x2"] - a["x1"]) * (a["y2"] - a["y1"])
     area_b = (b["x2"] - b["x1"]) * (b["y2"] - b["y1"])
     union = area_a + area_b - inter
-    overlap = F.when(union > 0, inter / union).otherwise(F.lit(0.0))
-    return overlap > F.lit(iou)
+    return F.when(union > 0, inter / union).otherwise(F.lit(0.0))
 
 
 def suppressed(boxes: Column, iou: float = 0.45) -> Column:
@@ -76,7 +72,7 @@ def suppressed(boxes: Column, iou: float = 0.45) -> Column:
         lambda kept, b: F.when(
             F.exists(
                 kept,
-                lambda k: k["class_idx"].eqNullSafe(b["class_idx"]) & _overlaps(k, b, iou),
+                lambda k: k["class_idx"].eqNullSafe(b["class_idx"]) & (overlap(k, b) > F.lit(iou)),
             ),
             kept,
         ).otherwise(F.concat(kept, F.array(b))),

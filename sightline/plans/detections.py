@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import detections as ops
+from sightline.operators import evaluation
 from sightline.operators import frames
 from sightline.schemas import POSITION
 from sightline.session import new_work_dir
@@ -185,3 +186,9 @@ def detector_version_comparison(spark: SparkSession, root: str) -> DataFrame:
     return version_comparison(
         _runs(spark, root), read_table(spark, root, "model_labels"), CONFIDENCE_THRESHOLD, IOU_THRESHOLD
     )
+
+
+def evaluate_detector(spark: SparkSession, root: str, runs: str = "feed_runs", labels: str = "frame_labels") -> DataFrame:
+    """Precision and recall per class at thresholds from 10 to 90 %, against frames labelled by people."""
+    names = read_table(spark, root, "model_labels")
+    return evaluation.evaluate_detector(read_table(spark, root, runs), read_table(spark, root, labels), names)

@@ -175,6 +175,8 @@ SUMMARY_PROGRESS = _struct(("covered_id", LongType()))
 TABLE_SCHEMAS = {
     "frame_messages": FRAME_MESSAGES,
     "detector_runs": DETECTOR_RUNS,
+    "camera_feed": FRAME_MESSAGES,
+    "feed_runs": DETECTOR_RUNS,
     "model_labels": MODEL_LABELS,
     "class_dim": CLASS_DIM,
     "source_dim": SOURCE_DIM,
