@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
@@ -20,8 +21,6 @@ from tests.test_detections import _iou, greedy_nms
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_camera_health_equals_a_loop(spark, scale):
-    import base64
-
     accepted = parse_frame_messages(read_table(spark, data_root(scale), "camera_feed")).collect()
     streams = defaultdict(dict)
     for row in sorted(accepted, key=lambda r: (r.record_partition, r.record_offset)):
