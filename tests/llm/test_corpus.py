@@ -110,9 +110,9 @@ def test_crowded_anchors_give_the_same_result(spark, monkeypatch):
 
 def test_crowded_strings_are_aggregated_before_they_meet(spark):
     rows = [(i, 7, i, bytearray(b"the same start" + bytes([i]))) for i in range(100)]
-    found = spark.createDataFrame(rows, "key long, context long, doc_id long, bytes binary")
+    found = spark.createDataFrame(rows, "key long, at int, doc_id long, bytes binary")
     copies = suffixes.crowded_copies(found, 14)
-    assert sorted(map(tuple, copies.collect())) == [(i, 7, 0) for i in range(1, 100)]
+    assert sorted(map(tuple, copies.collect())) == [(i, 7, 0, 14) for i in range(1, 100)]
     plan = copies._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan and "InPandas" not in plan and "Window" not in plan
 
