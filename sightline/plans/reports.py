@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import quality as qc
+from sightline.operators import proximity
 from sightline.operators import reports as ops
 from sightline.plans.clock import LOG_CLOCK_SQL, resolve_clock
 from sightline.session import new_work_dir
@@ -178,6 +179,20 @@ FROM detection_facts
 GROUP BY frame_id, detected_at, class_id, source_id, confidence, bbox_x, bbox_y, bbox_w, bbox_h
 """
 
+PEOPLE_NEAR_VEHICLES_SQL = """
+WITH once AS (
+  SELECT min(detection_id) AS id, frame_id, detected_at, class_id, source_id,
+         bbox_x AS l, bbox_y AS t, bbox_x + bbox_w AS r, bbox_y + bbox_h AS b, bbox_w * bbox_h AS area
+  FROM detection_facts
+  WHERE NOT isnan(bbox_x) AND NOT isnan(bbox_y) AND NOT isnan(bbox_w) AND NOT isnan(bbox_h)
+  GROUP BY frame_id, detected_at, class_id, source_id, confidence, bbox_x, bbox_y, bbox_w, bbox_h),
+known AS (SELECT * FROM once JOIN class_dim USING (class_id))
+SELECT p.id AS person_id, v.id AS vehicle_id, p.frame_id, p.source_id, p.detected_at, v.class_name AS vehicle,
+       (least(p.r, v.r) - greatest(p.l, v.l)) * (least(p.b, v.b) - greatest(p.t, v.t)) / p.area AS covered
+FROM known p JOIN known v ON p.frame_id = v.frame_id AND p.category = 'human' AND v.category = 'vehicle'
+WHERE least(p.r, v.r) - greatest(p.l, v.l) > 0 AND least(p.b, v.b) - greatest(p.t, v.t) > 0
+"""
+
 CHECK_CONSTRAINTS_SQL = """
 SELECT detection_id, 'detection_id_unique' AS rule FROM detection_facts
 WHERE detection_id IN (SELECT detection_id FROM detection_facts GROUP BY 1 HAVING count(*) > 1)
@@ -336,3 +351,8 @@ def detection_heatmap(spark: SparkSession, root: str, cell: int = 64) -> DataFra
 def unusual_hours(spark: SparkSession, root: str, k: float = 3) -> DataFrame:
     """Hours in which a camera saw far more or fewer objects of a class than usual."""
     return ops.unusual_hours(_facts(spark, root), _classes(spark, root), k)
+
+
+def people_near_vehicles(spark: SparkSession, root: str) -> DataFrame:
+    """People and vehicles whose boxes overlap in a camera's picture."""
+    return proximity.people_near_vehicles(_facts(spark, root), _classes(spark, root))

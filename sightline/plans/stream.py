@@ -7,14 +7,18 @@ The frame log of the folder is read as a stream and drained to the end
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sightline.operators import warehouse
+from sightline.operators.frames import parse_frame_messages
 from sightline.operators.warehouse import check_unique_names
+from sightline.plans.clock import resolve_clock
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import configure, new_work_dir
 from sightline.sources.messages import read_frame_stream
-from sightline.sources.tables import read_table, table_path
+from sightline.sources.tables import bounded_broadcast, read_table, store_table, table_path
 from sightline.streaming.detection import (
     DetectionJob,
     RecordedDetector,
@@ -25,6 +29,7 @@ from sightline.streaming.detection import (
     read_optional,
     start_detection_stream,
 )
+from sightline.streaming.repair import repair_unknown_keys as fill_unknown_keys
 
 
 def log_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
@@ -142,3 +147,42 @@ def backfill_detections(
         start,
         end,
     )
+
+
+def register_and_repair(spark: SparkSession, root: str, layout: WarehouseLayout, ingest_id: str = "repair", as_of=None) -> int:
+    """Store the class and stream names that the dimensions of ``layout`` lack, then fill the ids of its facts.
+
+    Dimensions come from ``layout`` once they are stored there, before that from ``root``.
+    Returns the number of facts changed.
+    """
+    clock = resolve_clock(spark, root, as_of)
+    job = detection_job(spark, root, layout, ingest_id)
+    messages = read_table(spark, root, "frame_messages")
+    classes, sources = (stored_dimension(spark, root, layout, name) for name in ("class_dim", "source_dim"))
+    job.classes = store_table(warehouse.register_new_classes(classes, job.labels), layout.root, "class_dim")
+    known = warehouse.register_new_sources(sources, parse_frame_messages(messages), clock)
+    job.sources = store_table(known, layout.root, "source_dim")
+    return fill_unknown_keys(spark, job, messages)
+
+
+def stored_dimension(spark: SparkSession, root: str, layout: WarehouseLayout, name: str) -> DataFrame:
+    """A dimension as stored with the stream's facts, or that of ``root`` while there is none."""
+    try:
+        return read_table(spark, layout.root, name)
+    except AnalysisException:
+        return read_table(spark, root, name)
+
+
+def repair_unknown_keys(spark: SparkSession, root: str, layout: WarehouseLayout | None = None) -> DataFrame:
+    """The stream's facts with class and stream names, after missing names were registered and ids filled.
+
+    Without a ``layout``, the stream first loads the frame log into a new one.
+    """
+    layout = layout or run_detection_stream(spark, root)
+    register_and_repair(spark, root, layout)
+    classes = stored_dimension(spark, root, layout, "class_dim").select("class_id", "class_name")
+    sources = stored_dimension(spark, root, layout, "source_dim").select("source_id", "stream_name")
+    named = stream_facts(spark, layout).join(bounded_broadcast(classes), "class_id", "left")
+    return named.join(bounded_broadcast(sources), "source_id", "left").select(
+        *POSITION, "det_idx", "detection_id", "frame_id", "detected_at", "confidence", "class_name", "stream_name"
+    )

@@ -320,7 +320,7 @@ class DetectionJob:
             start = self._id_start(spark, batch_id, rows)
             order = [F.col("detected_at"), *[F.col(c) for c in POSITION], F.col("det_idx")]
             keyed = assign_ids(facts, order, start, "detection_id")
-            self._overwrite_batch(self._hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1)
+            self._overwrite_batch(self.hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1)
             self._store_facts(keyed, batch_id, rows)
 
             self._carried = (int(batch_id), start + rows)
@@ -347,11 +347,11 @@ class DetectionJob:
         finally:
             outcome.unpersist()
 
-    def _hourly_parts(self, facts: DataFrame) -> DataFrame:
-        """Mergeable counts and sums per hour and class: few rows, however many facts."""
+    def hourly_parts(self, facts: DataFrame, *by: str) -> DataFrame:
+        """Mergeable counts and sums per hour and class (and ``by``): few rows, however many facts."""
         return (
             facts.filter(F.col("class_id").isNotNull())
-            .groupBy(F.date_trunc("hour", "detected_at").alias("hour_bucket"), "class_name")
+            .groupBy(F.date_trunc("hour", "detected_at").alias("hour_bucket"), "class_name", *by)
             .agg(F.count(F.lit(1)).alias("rows"), *mean_parts("confidence"))
         )
 
@@ -376,7 +376,7 @@ class DetectionJob:
         facts = rest(self.layout.facts)
         if facts is not None:
             names = self.classes.groupBy("class_id").agg(F.min("class_name").alias("class_name"))
-            parts = self._hourly_parts(facts.join(bounded_broadcast(names), "class_id", "left"))
+            parts = self.hourly_parts(facts.join(bounded_broadcast(names), "class_id", "left"))
             self._overwrite_batch(parts, self.layout.hourly_parts, batch_id, 1)
             self._store_facts(facts, batch_id, facts.count())
         for path, per_file in ((self.layout.rejects, TEXTS_PER_FILE), (self.layout.frame_stats, ROWS_PER_FILE)):

@@ -27,6 +27,7 @@ CASES = [
     (jobs.check_constraints, jobs.CHECK_CONSTRAINTS_SQL),
     (jobs.detection_heatmap, jobs.DETECTION_HEATMAP_SQL),
     (jobs.unusual_hours, jobs.UNUSUAL_HOURS_SQL),
+    (jobs.people_near_vehicles, jobs.PEOPLE_NEAR_VEHICLES_SQL),
 ]
 
 
