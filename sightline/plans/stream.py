@@ -31,6 +31,8 @@ from sightline.streaming.detection import (
 )
 from sightline.streaming.repair import repair_unknown_keys as fill_unknown_keys
 
+BATCH_BYTES = 512 << 20  # of log files in a micro-batch
+
 
 def log_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
     """Folder and file-name pattern of the frame log stored in ``root``.
@@ -66,7 +68,7 @@ def run_detection_stream(
     root: str,
     layout: WarehouseLayout | None = None,
     checkpoint: str | None = None,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     log_root: str | None = None,
     detector=None,
 ) -> WarehouseLayout:
@@ -75,6 +77,8 @@ def run_detection_stream(
     The log is ``frame_messages`` of ``log_root`` (default ``root``); the
     detector runs and dimensions come from ``root``. Calling it again with
     the same ``layout`` and ``checkpoint`` continues where the last run stopped.
+    A micro-batch takes ``files_per_trigger`` files, or by default as many as fit in
+    ``BATCH_BYTES``: a batch has a fixed cost, which many small files must not repeat.
     """
     configure(spark)
     layout = layout or WarehouseLayout(new_work_dir(spark, "detection-warehouse"))
@@ -82,7 +86,7 @@ def run_detection_stream(
     ingest_id = checkpoint.rstrip("/").rsplit("/", 1)[-1]
     job = detection_job(spark, root, layout, ingest_id, detector)
     folder, pattern = log_source(spark, log_root or root)
-    records = read_frame_stream(spark, folder, file_pattern=pattern, max_per_trigger=files_per_trigger)
+    records = read_frame_stream(spark, folder, file_pattern=pattern, max_per_trigger=files_per_trigger, max_bytes=BATCH_BYTES)
     query = start_detection_stream(records, job, checkpoint, trigger={"availableNow": True})
     query.awaitTermination()
     return layout

@@ -35,6 +35,7 @@ def read_frame_stream(
     max_per_trigger: int | None = None,
     file_pattern: str | None = None,
     kafka_options: dict | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
     """Subscribe to frame messages as a streaming DataFrame of log records.
 
@@ -44,7 +45,8 @@ def read_frame_stream(
 
     ``kind='parquet'``: ``source`` is a folder of exported log records with
     the frame-message schema; ``file_pattern`` selects files by name and
-    ``max_per_trigger`` bounds files per micro-batch.
+    ``max_per_trigger`` bounds files per micro-batch; without it, ``max_bytes`` bounds
+    their size together (one file is always taken).
     """
     if kind == "kafka":
         reader = (
@@ -63,6 +65,8 @@ def read_frame_stream(
         reader = reader.option("pathGlobFilter", file_pattern)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_per_trigger)
+    elif max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     return reader.parquet(source).select(*FRAME_MESSAGES.fieldNames())
 
 

@@ -96,6 +96,17 @@ def test_stream_with_a_live_model(spark):
     assert stats.agg(F.sum("detections")).first()[0] == facts.count()
 
 
+def test_small_log_files_share_a_micro_batch(spark):
+    root = data_root("sf0.001")
+    log_root = new_work_dir(spark, "small-files")
+    log = read_table(spark, root, "frame_messages")
+    log.repartition(6).write.parquet(f"{log_root}/frame_messages.parquet")
+    layout = stream.run_detection_stream(spark, root, log_root=log_root)
+    assert spark.read.parquet(layout.metrics).count() == 1
+    handled = spark.read.parquet(layout.frame_stats).count() + spark.read.parquet(layout.rejects).count()
+    assert handled == log.select(*POSITION).distinct().count()
+
+
 def test_crash_between_facts_and_metrics_then_restart(spark):
     from sightline.sources.messages import read_frame_stream
     from sightline.streaming.detection import start_detection_stream
