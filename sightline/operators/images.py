@@ -2,13 +2,14 @@
 
 A folder listing has ``path, modification_time, length, content`` per file,
 as Spark's ``binaryFile`` source gives it. Normalising decodes each image in
-an Arrow-batched pandas UDF, stretches it to 640x640 and re-encodes it; the
+Arrow batches, stretches it to 640x640 and re-encodes it; the
 JSON message is then built with column expressions only.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,16 +22,6 @@ from sightline.functions.timefns import to_micros
 FRAME_SIZE = (640, 640)
 JPEG_QUALITY = 85
 
-NORMALIZED = StructType(
-    [
-        StructField("width", IntegerType()),
-        StructField("height", IntegerType()),
-        StructField("channels", IntegerType()),
-        StructField("content", BinaryType()),
-        StructField("error", StringType()),
-    ]
-)
-
 
 def glob_to_regex(glob: str) -> str:
     """A case-sensitive Java regex for a file-name glob (``*``, ``?``, ``[...]``)."""
@@ -88,45 +79,49 @@ def scan_images(listing: DataFrame, folder: str, glob: str = "*.png") -> DataFra
     )
 
 
-@F.pandas_udf(NORMALIZED)
-def normalize_content(contents: pd.Series) -> pd.DataFrame:
-    """Decode, convert to RGB, stretch to 640x640 and re-encode each image."""
+def _decoded(data: bytes | None) -> tuple[int, int, bytes]:
+    if data is None:
+        raise imagecodec.ImageDecodeError("no content")
+    return imagecodec.decode_rgb(bytes(data))
+
+
+def _normalized(batches: Iterator[pd.DataFrame], images: int = 100) -> Iterator[pd.DataFrame]:
+    """Every image that decodes as RGB, stretched to 640x640 and re-encoded, few at a time."""
     width, height = FRAME_SIZE
-    rows = {"width": [], "height": [], "channels": [], "content": [], "error": []}
-    for data in contents:
-        try:
-            if data is None:
-                raise imagecodec.ImageDecodeError("no content")
-            w, h, rgb = imagecodec.decode_rgb(bytes(data))
-            resized = imagecodec.resize_nearest(w, h, rgb, width, height)
-            rows["content"].append(imagecodec.encode_jpeg(width, height, resized, JPEG_QUALITY))
-            rows["width"].append(width)
-            rows["height"].append(height)
-            rows["channels"].append(3)
-            rows["error"].append(None)
-        except imagecodec.ImageDecodeError as exc:
-            for key in ("width", "height", "channels", "content"):
-                rows[key].append(None)
-            rows["error"].append(f"cannot decode image: {exc}")
-    return pd.DataFrame(
-        {
-            "width": pd.array(rows["width"], dtype="Int32"),
-            "height": pd.array(rows["height"], dtype="Int32"),
-            "channels": pd.array(rows["channels"], dtype="Int32"),
-            "content": rows["content"],
-            "error": rows["error"],
-        }
-    )
+    for batch in batches:
+        for at in range(0, len(batch), images):
+            rows = []
+            for path, data in batch[["path", "content"]].iloc[at : at + images].itertuples(index=False):
+                try:
+                    resized = imagecodec.resize_nearest(*_decoded(data), width, height)
+                except imagecodec.ImageDecodeError:
+                    continue
+                rows.append((path, width, height, 3, imagecodec.encode_jpeg(width, height, resized, JPEG_QUALITY)))
+            yield pd.DataFrame(rows, columns=["path", "width", "height", "channels", "content"])
+
+
+def _undecodable(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for path, data in batch[["path", "content"]].itertuples(index=False):
+            try:
+                _decoded(data)
+            except imagecodec.ImageDecodeError as exc:
+                rows.append((path, f"cannot decode image: {exc}"))
+        yield pd.DataFrame(rows, columns=["path", "error"])
 
 
 def normalize_images(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(normalized, failed)``: 640x640 JPEG re-encodings, and files that do not decode."""
-    done = files.select("path", normalize_content("content").alias("_n"))
-    normalized = done.filter(F.col("_n.error").isNull()).select(
-        "path", "_n.width", "_n.height", "_n.channels", "_n.content"
-    )
-    failed = done.filter(F.col("_n.error").isNotNull()).select("path", F.col("_n.error").alias("error"))
-    return normalized, failed
+    """``(normalized, failed)``: 640x640 JPEG re-encodings, and files that do not decode.
+
+    Only the first of them encodes images, which takes most of the time.
+    """
+    files = files.select("path", "content")
+    # an image takes far longer to encode than to send, and small files make few input splits
+    tasks = 4 * files.sparkSession.sparkContext.defaultParallelism
+    spread = files.repartition(tasks) if files.rdd.getNumPartitions() < tasks else files
+    normalized = spread.mapInPandas(_normalized, "path string, width int, height int, channels int, content binary")
+    return normalized, files.mapInPandas(_undecodable, "path string, error string")
 
 
 def name_based_uuid(*parts: Column) -> Column:
@@ -147,6 +142,11 @@ def name_based_uuid(*parts: Column) -> Column:
     )
 
 
+def new_frame_id(stream: str, as_of) -> Column:
+    """The id of the frame message that is made at ``as_of`` from the image at ``path``."""
+    return name_based_uuid(F.col("path"), F.lit(stream), F.lit(str(to_micros(as_of))))
+
+
 def encode_frames(images: DataFrame, stream: str, as_of, content_column: str = "content") -> DataFrame:
     """Wrap each image into the JSON frame message, keyed by the file's path.
 
@@ -155,10 +155,9 @@ def encode_frames(images: DataFrame, stream: str, as_of, content_column: str = "
     seconds), ``stream`` and ``image_b64`` (standard base64 with padding and
     no line breaks).
     """
-    micros = to_micros(as_of)
-    seconds = micros / 1_000_000
+    seconds = to_micros(as_of) / 1_000_000
     fields = F.struct(
-        name_based_uuid(F.col("path"), F.lit(stream), F.lit(str(micros))).alias("frame_id"),
+        new_frame_id(stream, as_of).alias("frame_id"),
         base_name(F.col("path")).alias("filename"),
         F.lit(seconds).cast("double").alias("timestamp"),
         F.lit(stream).alias("stream"),

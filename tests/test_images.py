@@ -232,3 +232,16 @@ def test_message_folder_round_trip(spark, scratch_dir):
     back = read_frame_messages_text(spark, target)
     assert back.count() == values.count()
     assert back.exceptAll(values).count() == 0 and values.exceptAll(back).count() == 0
+
+
+def test_images_of_one_file_are_encoded_by_all_cores_a_few_at_a_time(spark):
+    import pandas as pd
+
+    # made-up files for the test
+    good = imagecodec.encode_png(2, 2, bytes([0, 0, 255]) * 4)
+    files = spark.createDataFrame([(str(i), good) for i in range(12)], "path string, content binary").coalesce(1)
+    normalized, failed = ops.normalize_images(files)
+    assert normalized.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    assert normalized.count() == 12 and failed.count() == 0
+    pieces = list(ops._normalized(iter([pd.DataFrame({"path": list("abcde"), "content": [good] * 5})]), images=2))
+    assert [len(p) for p in pieces] == [2, 2, 1]
