@@ -96,7 +96,7 @@ def publish_image_folder(
     out = target or new_work_dir(spark, "published-frames")
     write_messages(messages, out, kind="text")
     sent = ops.read_message_fields(read_frame_messages_text(spark, out))
-    origin = ops.read_message_fields(messages).select("path", "frame_id")
+    origin = files.select("path", ops.new_frame_id(stream, clock).alias("frame_id"))
     size = ops.payload_size(F.col("image_b64"))
     return sent.join(origin, "frame_id").select(
         "path", "filename", "stream", "frame_id", "timestamp", size["width"].alias("width"), size["height"].alias("height")
