@@ -25,6 +25,7 @@ from sightline.llm import (
     urls,
 )
 from sightline.llm.components import connected_components
+from sightline.llm.tables import rows_of
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -322,3 +323,12 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 120)] + [(7, 7), (3, 2)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     assert {r["node"]: r["component"] for r in found} == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 120), 100)}
+
+
+def test_rows_of_few_ids_are_found_without_sending_all_rows(spark):
+    rows = spark.range(-5_000, 5_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    ids = spark.range(-6_000, 6_000, 100).select(F.col("id").alias("doc_id"))
+    found = rows_of(rows, ids, "doc_id")
+    assert sorted(r.doc_id for r in found.collect()) == list(range(-5_000, 5_000, 100))
+    assert found.columns == ["doc_id", "text"]
+    assert rows_of(rows, ids.limit(0), "doc_id").count() == 0
