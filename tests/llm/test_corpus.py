@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import glob
 import hashlib
 import itertools
 import os
 import random
 import re
+import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -25,7 +28,7 @@ from sightline.llm import (
     urls,
 )
 from sightline.llm.components import connected_components
-from sightline.llm.tables import rows_of
+from sightline.llm.tables import rows_of, staged
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, score double"
 
@@ -332,3 +335,22 @@ def test_rows_of_few_ids_are_found_without_sending_all_rows(spark):
     assert sorted(r.doc_id for r in found.collect()) == list(range(-5_000, 5_000, 100))
     assert found.columns == ["doc_id", "text"]
     assert rows_of(rows, ids.limit(0), "doc_id").count() == 0
+
+
+def test_staging_leaves_no_shuffle_files(spark):
+    def shuffled():
+        return set(glob.glob(f"{spark.conf.get('spark.local.dir', tempfile.gettempdir())}/blockmgr-*/*/shuffle_*.data"))
+
+    rows = spark.range(1000).repartition(4, "id")
+    before = shuffled()
+    rows.write.format("noop").mode("overwrite").save()
+    assert shuffled() - before  # shuffle files are seen here
+
+    before = shuffled()
+    assert staged(rows, "rows").count() == 1000
+    for _ in range(50):  # files are removed in the background
+        left = {path for path in shuffled() - before if os.path.getsize(path) > 1000}
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
