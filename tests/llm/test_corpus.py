@@ -354,3 +354,19 @@ def test_staging_leaves_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not left
+
+
+def test_removing_copies_shuffles_texts_once(spark, capsys):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    path = tempfile.mkdtemp(prefix="sightline-case-") + "/documents"
+    spark.createDataFrame([(1, "made-up text " * 9), (2, "made-up text " * 8)], "doc_id long, text string").write.parquet(path)
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        suffixes.remove_copies(spark.read.parquet(path)).explain()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    # one scan for rows without an id, which are not shuffled, and one for all joins
+    assert capsys.readouterr().out.count("cast(coalesce(text") == 2
