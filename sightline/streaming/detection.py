@@ -297,7 +297,7 @@ class DetectionJob:
             rejects = (
                 classified.filter(F.col("reason").isNotNull())
                 .select(*POSITION, "reason", "value")
-                .unionByName(records.select(*POSITION, "value").join(failed, POSITION))
+                .unionByName(with_texts(failed, records))
             )
             self._overwrite_batch(rejects, self.layout.rejects, batch_id, rejects.count(), per_file=TEXTS_PER_FILE)
 
@@ -385,6 +385,11 @@ class DetectionJob:
                 self._overwrite_batch(table, path, batch_id, table.count(), per_file=per_file)
 
 
+def with_texts(failed: DataFrame, records: DataFrame) -> DataFrame:
+    """``failed`` frames with their message texts; the other texts, the bulk of the log, are not shuffled."""
+    return records.select(*POSITION, "value").join(bounded_broadcast(failed), POSITION)
+
+
 def start_detection_stream(
     records: DataFrame,
     job: DetectionJob,

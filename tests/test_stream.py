@@ -12,7 +12,7 @@ from sightline.plans import stream
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import new_work_dir
 from sightline.sources.tables import read_table
-from sightline.streaming.detection import WarehouseLayout, hourly_class_counts
+from sightline.streaming.detection import WarehouseLayout, hourly_class_counts, with_texts
 from tests.conftest import data_root
 
 VALUE_COLUMNS = [c for c in STREAM_FACT_COLUMNS if c != "detection_id"]
@@ -251,3 +251,22 @@ def test_backfill_with_another_detector_replaces_only_its_records(spark):
         assert sorted(facts.join(positions, POSITION, "left_anti").collect()) == others
         counted = hourly_class_counts(spark, layout).agg(F.sum("total_count")).first()[0] or 0
         assert counted == facts.filter("class_id IS NOT NULL").count()
+
+
+def test_texts_of_failed_frames_are_found_without_shuffling_the_log(spark, capsys):
+    records = spark.range(100).selectExpr(
+        "'frames' topic", "0 record_partition", "id record_offset", "concat('text ', id) value"
+    )
+    failed = records.where("record_offset % 40 = 7").select(*POSITION, F.lit("no_run").alias("reason")).persist()
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a log too large to broadcast
+    try:
+        found = with_texts(failed, records)
+        found.explain()
+        assert "Exchange hashpartitioning" not in capsys.readouterr().out
+        assert {(r["record_offset"], r["value"], r["reason"]) for r in found.collect()} == {
+            (7, "text 7", "no_run"), (47, "text 47", "no_run"), (87, "text 87", "no_run")
+        }
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+        failed.unpersist()
