@@ -25,12 +25,22 @@ _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33
 
 def assign_ids(df: DataFrame, order_by: list, start: int = 0, id_col: str = "new_id") -> DataFrame:
     """Add ``id_col`` = ``start`` + the row's 1-based place in ``order_by`` order."""
+    return ids_of_places(with_place(df.orderBy(*order_by)), start, id_col)
+
+
+def with_place(df: DataFrame) -> DataFrame:
+    """Mark each row with its partition and its place there, for :func:`ids_of_places`."""
+    return df.withColumn("_row_tag", F.monotonically_increasing_id())
+
+
+def ids_of_places(df: DataFrame, start: int = 0, id_col: str = "new_id") -> DataFrame:
+    """Add ``id_col`` = ``start`` + the row's 1-based place among all rows, as :func:`with_place` marked them."""
     spark = df.sparkSession
     staged = new_work_dir(spark, "keys")
-    # The sorted rows are written once, tag included, to the shared folder;
+    # The marked rows are written once, tag included, to the shared folder;
     # the tag is a stored value from then on, so retries and re-reads cannot
     # change it, and the lineage to the sort is cut.
-    df.orderBy(*order_by).withColumn("_row_tag", F.monotonically_increasing_id()).write.parquet(staged)
+    df.write.parquet(staged)
     tagged = spark.read.parquet(staged)
     part = F.shiftright(F.col("_row_tag"), _ROW_BITS)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_rows"))

@@ -37,13 +37,13 @@ from sightline.functions.rounding import mean_half_up_from_parts, mean_parts
 from sightline.operators import detections as det
 from sightline.operators import frames
 from sightline.operators.inference import detect_objects
-from sightline.operators.keys import assign_ids
+from sightline.operators.keys import ids_of_places, with_place
 from sightline.operators.warehouse import check_unique_names
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import checkpoint_root, configure
 from sightline.sources.tables import bounded_broadcast, table_path
 
-ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 250_000
 TEXTS_PER_FILE = 20_000
 FACTS_SCHEMA = (
     "topic string, record_partition int, record_offset long, det_idx int, detection_id long, frame_id string, "
@@ -117,6 +117,8 @@ class RecordedDetector:
     the one that finished last (then the larger ``run_id``) is used.
     """
 
+    reads_images = False
+
     def __init__(self, runs: DataFrame, max_broadcast_rows: int = 1_000_000):
         self.runs = runs
         self.max_broadcast_rows = max_broadcast_rows
@@ -148,6 +150,8 @@ class ModelDetector:
     See :mod:`sightline.operators.inference` for what a factory returns.
     """
 
+    reads_images = True
+
     def __init__(self, factory):
         self.factory = factory
 
@@ -211,14 +215,18 @@ class DetectionJob:
             return int(first) - 1
         return max(self.first_id, int(highest)) if highest is not None else self.first_id
 
-    def _unhandled(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """``records`` without the positions that another batch has stored or rejected."""
-        spark = records.sparkSession
+    def _unhandled(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct records of ``batch`` without those that another batch has stored or rejected."""
+        spark = batch.sparkSession
         own = (F.col("ingest_id") == self.ingest_id) & (F.col("batch_id") == int(batch_id))
-        earlier = handled_records(spark, self.layout).filter(~own & offset_ranges(records))
+        earlier = handled_records(spark, self.layout).filter(~own)
+        records = frames.distinct_records(batch)
+        if earlier.isEmpty():
+            return records
         checkpoint_root(spark)
         # positions only, written once: this batch's own writes cannot change them
-        again = earlier.join(records.select(*POSITION), POSITION, "left_semi").select(*POSITION).checkpoint()
+        again = earlier.filter(offset_ranges(batch)).join(batch.select(*POSITION), POSITION, "left_semi")
+        again = again.select(*POSITION).checkpoint()
         return records if again.isEmpty() else records.join(bounded_broadcast(again), POSITION, "left_anti")
 
     def _dimensions(self):
@@ -237,10 +245,16 @@ class DetectionJob:
         return self._dims
 
     def _frame_facts(self, kept: DataFrame) -> DataFrame:
+        """One fact per kept box, marked with its place by time, record and position in the run."""
         labels, class_keys, source_keys = self._dimensions()
-        boxes = kept.select(
-            *POSITION, "frame_id", "detected_at", "stream", F.inline_outer("kept")
-        ).filter("cand_idx IS NOT NULL").withColumnRenamed("cand_idx", "det_idx")
+        # frames are sorted, not their boxes: fewer rows, and the look-ups are not repeated to sample the order
+        by_place = F.array_sort(F.transform("kept", lambda b: F.struct(b["cand_idx"].alias("det_idx"), b.alias("box"))))
+        boxes = (
+            kept.orderBy("detected_at", *POSITION)
+            .select(*POSITION, "frame_id", "detected_at", "stream", F.inline_outer(by_place))
+            .filter("det_idx IS NOT NULL")
+        )
+        boxes = with_place(boxes).select("*", "box.*").drop("box", "cand_idx")
         labelled = boxes.join(labels, "class_idx", "left")
         keyed = labelled.join(class_keys, "class_name", "left")
         return keyed.join(source_keys, "stream", "left").select(
@@ -252,6 +266,7 @@ class DetectionJob:
             "source_id",
             "class_name",
             *det.rounded_box_columns(),
+            "_row_tag",
         )
 
     # ---- the batch -----------------------------------------------------------
@@ -260,17 +275,20 @@ class DetectionJob:
         """Validate, detect, filter and load one micro-batch of log records."""
         spark = batch.sparkSession
         configure(spark)
-        # several actions read the micro-batch: keep it instead of re-reading the source
-        batch = batch.persist()
+        # several actions read the micro-batch: keep it instead of re-reading the source. By position, because
+        # a few large files would keep a few cores busy, and copies, runs and records are matched by it
+        batch = batch.repartition(2 * spark.sparkContext.defaultParallelism, *POSITION).persist()
         try:
             if batch.isEmpty():
                 return
             self._dimensions()
-            records = self._unhandled(frames.distinct_records(batch), batch_id)
+            records = self._unhandled(batch, batch_id)
             rejected = F.col("reason").isNotNull()
+            unread = [] if self.detector.reads_images else ["image_b64"]
             classified = (
                 frames.classify_messages(records)
                 .select(*POSITION, F.when(rejected, F.col("value")).alias("value"), "reason", *frames.frame_fields())
+                .drop(*unread)
                 .persist()
             )
             try:
@@ -318,8 +336,7 @@ class DetectionJob:
 
             facts = self._frame_facts(kept)
             start = self._id_start(spark, batch_id, rows)
-            order = [F.col("detected_at"), *[F.col(c) for c in POSITION], F.col("det_idx")]
-            keyed = assign_ids(facts, order, start, "detection_id")
+            keyed = ids_of_places(facts, start, "detection_id")
             self._overwrite_batch(self.hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1)
             self._store_facts(keyed, batch_id, rows)
 

@@ -12,7 +12,7 @@ from sightline.plans import stream
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import new_work_dir
 from sightline.sources.tables import read_table
-from sightline.streaming.detection import WarehouseLayout, hourly_class_counts, with_texts
+from sightline.streaming.detection import RecordedDetector, WarehouseLayout, hourly_class_counts, with_texts
 from tests.conftest import data_root
 
 VALUE_COLUMNS = [c for c in STREAM_FACT_COLUMNS if c != "detection_id"]
@@ -270,3 +270,21 @@ def test_texts_of_failed_frames_are_found_without_shuffling_the_log(spark, capsy
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
         failed.unpersist()
+
+
+def test_a_batch_in_one_partition_is_spread_and_ids_follow_time(spark):
+    class Watching(RecordedDetector):
+        def detect(self, accepted):
+            place = accepted.select(F.spark_partition_id().alias("place"))
+            self.shares = [r["count"] for r in place.groupBy("place").count().collect()]
+            return super().detect(accepted)
+
+    root = data_root("sf0.001")
+    layout = WarehouseLayout(new_work_dir(spark, "spread-test"))
+    detector = Watching(read_table(spark, root, "detector_runs"))
+    # all records lie in one of many partitions, as those of a large file may
+    log = read_table(spark, root, "frame_messages").repartition(64, "topic")
+    stream.detection_job(spark, root, layout, "spread", detector).process_batch(log, 0)
+    assert max(detector.shares) < sum(detector.shares) / 2
+    facts = stream.stream_facts(spark, layout).orderBy("detected_at", *POSITION, "det_idx").collect()
+    assert facts and [r["detection_id"] for r in facts] == list(range(1, len(facts) + 1))
