@@ -161,12 +161,17 @@ def register_and_repair(spark: SparkSession, root: str, layout: WarehouseLayout,
     """
     clock = resolve_clock(spark, root, as_of)
     job = detection_job(spark, root, layout, ingest_id)
-    messages = read_table(spark, root, "frame_messages")
+    # checked once, for the new names and for the repair
+    accepted = parse_frame_messages(read_table(spark, root, "frame_messages"))
+    accepted = accepted.drop(*([] if job.detector.reads_images else ["image_b64"])).persist()
     classes, sources = (stored_dimension(spark, root, layout, name) for name in ("class_dim", "source_dim"))
     job.classes = store_table(warehouse.register_new_classes(classes, job.labels), layout.root, "class_dim")
-    known = warehouse.register_new_sources(sources, parse_frame_messages(messages), clock)
-    job.sources = store_table(known, layout.root, "source_dim")
-    return fill_unknown_keys(spark, job, messages)
+    try:
+        known = warehouse.register_new_sources(sources, accepted, clock)
+        job.sources = store_table(known, layout.root, "source_dim")
+        return fill_unknown_keys(spark, job, accepted)
+    finally:
+        accepted.unpersist()
 
 
 def stored_dimension(spark: SparkSession, root: str, layout: WarehouseLayout, name: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightline.operators import detections as det
-from sightline.operators import frames
 from sightline.operators.warehouse import lookup_source_key
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
 from sightline.session import checkpoint_root, configure
@@ -17,11 +16,10 @@ BATCH = ["ingest_id", "batch_id"]
 PARTITIONS = [*BATCH, "event_date"]
 
 
-def _found_ids(job: DetectionJob, messages: DataFrame, positions: DataFrame) -> DataFrame:
+def _found_ids(job: DetectionJob, accepted: DataFrame, positions: DataFrame) -> DataFrame:
     """Per box of the records at ``positions``: the ids that the dimensions of ``job`` give now."""
-    records = frames.distinct_records(messages.join(bounded_broadcast(positions), POSITION, "left_semi"))
-    accepted = frames.parse_frame_messages(records)
-    boxes = job.detector.detect(accepted).select(*POSITION, "stream", F.inline(det.indexed_boxes(F.col("boxes"))))
+    lacking = accepted.join(bounded_broadcast(positions), POSITION, "left_semi")
+    boxes = job.detector.detect(lacking).select(*POSITION, "stream", F.inline(det.indexed_boxes(F.col("boxes"))))
     keyed = det.lookup_class_key(det.label_boxes(boxes, job.labels), job.classes)
     return lookup_source_key(keyed, job.sources).select(
         *POSITION,
@@ -31,11 +29,11 @@ def _found_ids(job: DetectionJob, messages: DataFrame, positions: DataFrame) ->
     )
 
 
-def repair_unknown_keys(spark: SparkSession, job: DetectionJob, messages: DataFrame) -> int:
+def repair_unknown_keys(spark: SparkSession, job: DetectionJob, accepted: DataFrame) -> int:
     """Fill NULL class and source ids of the facts stored by ``job``; returns the number of facts changed.
 
-    A fact's label comes from its detector run and its stream name from its message, as when it
-    was first stored. Ids that are still unknown stay NULL; nothing else in a fact changes. Only
+    A fact's label comes from its detector run and its stream name from its frame among the
+    ``accepted`` ones, as when it was first stored. Ids that are still unknown stay NULL; nothing else in a fact changes. Only
     the partitions that hold a changed fact are written again, all of them by one job, so a
     second call writes nothing. The hourly counts of the batches concerned are renewed as well.
     """
@@ -45,7 +43,7 @@ def repair_unknown_keys(spark: SparkSession, job: DetectionJob, messages: DataFr
     if not facts.columns:  # no batch has stored a fact yet
         return 0
     lacking = facts.where("class_id IS NULL OR source_id IS NULL")
-    ids = _found_ids(job, messages, lacking.select(*POSITION).distinct())
+    ids = _found_ids(job, accepted, lacking.select(*POSITION).distinct())
     key = [*POSITION, "det_idx"]
     changed = (
         lacking.join(ids, key)

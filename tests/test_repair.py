@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from sightline.operators import frames
 from sightline.plans import stream
 from sightline.plans.frames import parse_frame_messages
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
@@ -58,3 +59,12 @@ def test_unknown_ids_are_filled(spark, scale):
     files = _files(layout.facts)
     assert stream.register_and_repair(spark, root, layout) == 0
     assert _files(layout.facts) == files
+
+
+def test_messages_are_checked_once(spark, monkeypatch):
+    root = data_root("sf0.001")
+    layout = stream.run_detection_stream(spark, root)
+    checks, check = [], frames.classify_messages
+    monkeypatch.setattr(frames, "classify_messages", lambda records: checks.append(1) or check(records))
+    assert stream.register_and_repair(spark, root, layout) > 0
+    assert len(checks) == 1
