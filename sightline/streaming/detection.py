@@ -40,7 +40,7 @@ from sightline.operators.inference import detect_objects
 from sightline.operators.keys import ids_of_places, with_place
 from sightline.operators.warehouse import check_unique_names
 from sightline.schemas import POSITION, STREAM_FACT_COLUMNS
-from sightline.session import checkpoint_root, configure
+from sightline.session import checkpoint_root, configure, run_together
 from sightline.sources.tables import bounded_broadcast, table_path
 
 ROWS_PER_FILE = 250_000
@@ -303,22 +303,17 @@ class DetectionJob:
         failure = F.when(~F.col("has_run"), F.lit("no_run")).when(F.col("error").isNotNull(), F.lit("detector_error"))
         boxes = det.suppressed(det.confident(det.indexed_boxes(F.col("boxes")), self.threshold), self.iou)
         frame_columns = ["frame_id", "detected_at", "stream", "latency_ms", "model_name"]
-        # the model runs once and boxes are suppressed once; no image or text is kept
+        # the model runs once and boxes are suppressed once; no image or text is kept. Every later step reads this, so
+        # it has as many partitions as the batch, not one per shuffle partition of the search for runs
         outcome = (
             detected.select(*POSITION, *frame_columns, failure.alias("reason"), "boxes")
             .select(*POSITION, *frame_columns, "reason", F.when(F.col("reason").isNull(), boxes).alias("kept"))
+            .coalesce(2 * spark.sparkContext.defaultParallelism)
             .persist()
         )
         try:
             kept = outcome.filter(F.col("reason").isNull())
             failed = outcome.filter(F.col("reason").isNotNull()).select(*POSITION, "reason")
-            rejects = (
-                classified.filter(F.col("reason").isNotNull())
-                .select(*POSITION, "reason", "value")
-                .unionByName(with_texts(failed, records))
-            )
-            self._overwrite_batch(rejects, self.layout.rejects, batch_id, rejects.count(), per_file=TEXTS_PER_FILE)
-
             stats = kept.select(
                 *POSITION,
                 F.coalesce(F.size("kept"), F.lit(0)).cast("int").alias("detections"),
@@ -332,14 +327,28 @@ class DetectionJob:
                 F.max("model_name").alias("model"),
             ).first()
             rows = summary["rows_written"]
-            self._overwrite_batch(stats, self.layout.frame_stats, batch_id, summary["frames"])
-
-            facts = self._frame_facts(kept)
             start = self._id_start(spark, batch_id, rows)
-            keyed = ids_of_places(facts, start, "detection_id")
-            self._overwrite_batch(self.hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1)
-            self._store_facts(keyed, batch_id, rows)
 
+            def store_rejects() -> None:
+                rejects = (
+                    classified.filter(F.col("reason").isNotNull())
+                    .select(*POSITION, "reason", "value")
+                    .unionByName(with_texts(failed, records))
+                )
+                self._overwrite_batch(rejects, self.layout.rejects, batch_id, rejects.count(), per_file=TEXTS_PER_FILE)
+
+            # facts are stored once their records are marked as handled; their ids are worked out meanwhile
+            keyed, *_ = run_together(
+                spark,
+                lambda: ids_of_places(self._frame_facts(kept), start, "detection_id"),
+                store_rejects,
+                lambda: self._overwrite_batch(stats, self.layout.frame_stats, batch_id, summary["frames"]),
+            )
+            run_together(
+                spark,
+                lambda: self._overwrite_batch(self.hourly_parts(keyed), self.layout.hourly_parts, batch_id, 1),
+                lambda: self._store_facts(keyed, batch_id, rows),
+            )
             self._carried = (int(batch_id), start + rows)
             if summary["frames"] > 0:
                 metrics = spark.createDataFrame(

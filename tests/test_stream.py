@@ -288,3 +288,25 @@ def test_a_batch_in_one_partition_is_spread_and_ids_follow_time(spark):
     assert max(detector.shares) < sum(detector.shares) / 2
     facts = stream.stream_facts(spark, layout).orderBy("detected_at", *POSITION, "det_idx").collect()
     assert facts and [r["detection_id"] for r in facts] == list(range(1, len(facts) + 1))
+
+
+def test_a_batch_keeps_its_partitions_when_shuffles_have_many(spark):
+    root = data_root("sf0.001")
+    job = stream.detection_job(spark, root, WarehouseLayout(new_work_dir(spark, "partitions-test")), "partitions")
+    seen, facts_of = [], job._frame_facts
+
+    def watched(kept):
+        seen.append(kept.rdd.getNumPartitions())
+        return facts_of(kept)
+
+    job._frame_facts = watched
+    names = ["spark.sql.shuffle.partitions", "spark.sql.autoBroadcastJoinThreshold"]
+    settings = {name: spark.conf.get(name) for name in names}
+    for name, value in zip(names, ["90", "-1"]):  # as for runs too large to broadcast
+        spark.conf.set(name, value)
+    try:
+        job.process_batch(read_table(spark, root, "frame_messages"), 0)
+    finally:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+    assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
