@@ -398,18 +398,24 @@ class DetectionJob:
             # written elsewhere first: the batch's folder is about to be replaced
             return table.filter(own).drop("ingest_id", "batch_id").join(positions, POSITION, "left_anti").checkpoint()
 
-        checkpoint_root(spark)
-        facts = rest(self.layout.facts)
-        if facts is not None:
-            names = self.classes.groupBy("class_id").agg(F.min("class_name").alias("class_name"))
-            parts = self.hourly_parts(facts.join(bounded_broadcast(names), "class_id", "left"))
-            self._overwrite_batch(parts, self.layout.hourly_parts, batch_id, 1)
-            self._store_facts(facts, batch_id, facts.count())
-        for path, per_file in ((self.layout.rejects, TEXTS_PER_FILE), (self.layout.frame_stats, ROWS_PER_FILE)):
+        def store_facts() -> None:
+            facts = rest(self.layout.facts)
+            if facts is not None:
+                names = self.classes.groupBy("class_id").agg(F.min("class_name").alias("class_name"))
+                parts = self.hourly_parts(facts.join(bounded_broadcast(names), "class_id", "left"))
+                self._overwrite_batch(parts, self.layout.hourly_parts, batch_id, 1)
+                self._store_facts(facts, batch_id, facts.count())
+
+        def store_rest(path: str, per_file: int) -> None:
             table = rest(path)
             if table is not None:
                 self._overwrite_batch(table, path, batch_id, table.count(), per_file=per_file)
 
+        checkpoint_root(spark)
+        # the record of what was handled goes last: until then a run that stopped half-way finds the batch again
+        run_together(spark, store_facts, lambda: store_rest(self.layout.rejects, TEXTS_PER_FILE))
+        store_rest(self.layout.frame_stats, ROWS_PER_FILE)
+
 
 def with_texts(failed: DataFrame, records: DataFrame) -> DataFrame:
     """``failed`` frames with their message texts; the other texts, the bulk of the log, are not shuffled."""
@@ -507,15 +513,15 @@ def backfill(
     from sightline.functions.timefns import to_micros, ts_lit
 
     configure(spark)
-    in_range = frames.distinct_records(
-        records.filter(
-            (F.col("record_ts") >= ts_lit(to_micros(start))) & (F.col("record_ts") < ts_lit(to_micros(end)))
-        )
+    in_range = records.filter(
+        (F.col("record_ts") >= ts_lit(to_micros(start))) & (F.col("record_ts") < ts_lit(to_micros(end)))
     )
     checkpoint_root(spark)
-    positions = in_range.select(*POSITION).checkpoint()
+    positions = in_range.select(*POSITION).distinct().checkpoint()
     if positions.isEmpty():
         return read_facts(spark, layout).limit(0)
+    # the stored tables, texts of rejects included, are then not shuffled to find the range's rows
+    positions = bounded_broadcast(positions)
     inside = positions.withColumn("inside", F.lit(True))
     touched = (
         handled_records(spark, layout)
@@ -529,9 +535,16 @@ def backfill(
     own = [r["batch_id"] for r in touched if r["ingest_id"] == backfill_ingest and r["inside"] == r["records"]]
     used = handled_records(spark, layout).filter(F.col("ingest_id") == backfill_ingest).agg(F.max("batch_id")).first()[0]
     batch_id = own[0] if own else 0 if used is None else used + 1
-    for row in touched:
-        if (row["ingest_id"], row["batch_id"]) != (backfill_ingest, batch_id):
-            job_for_ingest(row["ingest_id"]).forget(positions, row["batch_id"])
+    earlier = [(r["ingest_id"], r["batch_id"]) for r in touched]
+    # each batch has folders of its own, so several can be rewritten at once
+    run_together(
+        spark,
+        *[
+            lambda ingest=ingest, batch=batch: job_for_ingest(ingest).forget(positions, batch)
+            for ingest, batch in earlier
+            if (ingest, batch) != (backfill_ingest, batch_id)
+        ],
+    )
     job_for_ingest(backfill_ingest).process_batch(in_range, batch_id)
     return read_facts(spark, layout).join(positions, POSITION, "left_semi")
 

@@ -310,3 +310,35 @@ def test_a_batch_keeps_its_partitions_when_shuffles_have_many(spark):
         for name, value in settings.items():
             spark.conf.set(name, value)
     assert seen and max(seen) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_backfill_rewrites_earlier_batches_at_the_same_time(spark):
+    import threading
+
+    from sightline.streaming.detection import backfill
+
+    root = data_root("sf0.001")
+    layout = WarehouseLayout(new_work_dir(spark, "together-test"))
+    log = read_table(spark, root, "frame_messages")
+    both = threading.Barrier(2, timeout=60)  # breaks if one batch waits for the other
+
+    def job(ingest):
+        found = stream.detection_job(spark, root, layout, ingest)
+        forget = found.forget
+
+        def watched(positions, batch_id):
+            both.wait()
+            forget(positions, batch_id)
+
+        found.forget = watched
+        return found
+
+    odd = F.col("record_offset") % 2 == 1
+    job("live").process_batch(log.filter(odd), 0)
+    job("live").process_batch(log.filter(~odd), 1)
+    before = stream.stream_facts(spark, layout).select(*VALUE_COLUMNS).collect()
+    low, high = log.agg(F.unix_micros(F.min("record_ts")), F.unix_micros(F.max("record_ts"))).first()
+    backfill(spark, job, log, layout, low + (high - low) // 3, high)
+    after = stream.stream_facts(spark, layout)
+    assert sorted(after.select(*VALUE_COLUMNS).collect()) == sorted(before)
+    assert after.count() == after.select("detection_id").distinct().count()
